@@ -30,8 +30,13 @@ DEFAULT_PLACE = "Trinidad and Tobago"
 # Aggregate locations left out of the per-country dashboard death totals.
 DASHBOARD_EXCLUDED = ("World", "European Union", "International")
 
-_countries = F.col("continent").isNotNull()
-_aggregates = F.col("continent").isNull()
+
+def _countries():
+    return F.col("continent").isNotNull()
+
+
+def _aggregates():
+    return F.col("continent").isNull()
 
 
 def deaths_listing(deaths: DataFrame) -> DataFrame:
@@ -41,19 +46,19 @@ def deaths_listing(deaths: DataFrame) -> DataFrame:
 
 def vaccinations_listing(vaccinations: DataFrame) -> DataFrame:
     """Vaccination rows of countries only, all columns, by location then date."""
-    return vaccinations.filter(_countries).orderBy("location", "date")
+    return vaccinations.filter(_countries()).orderBy("location", "date")
 
 
 def core_series(deaths: DataFrame) -> DataFrame:
     """Country rows: location, date, total_cases, new_cases, total_deaths, population."""
-    return (deaths.filter(_countries)
+    return (deaths.filter(_countries())
             .select("location", "date", "total_cases", "new_cases", "total_deaths", "population")
             .orderBy("location", "date"))
 
 
 def fatality_rate(deaths: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Day by day deaths per confirmed case, in percent, for one country."""
-    return (deaths.filter((F.col("location") == F.lit(place)) & _countries)
+    return (deaths.filter((F.col("location") == F.lit(place)) & _countries())
             .select("location", "date", "total_cases", "total_deaths",
                     percentage(text_to_int("total_deaths"), "total_cases").alias("death_percentage"))
             .orderBy("date"))
@@ -61,7 +66,7 @@ def fatality_rate(deaths: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
 
 def infection_rate(deaths: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Day by day confirmed cases per inhabitant, in percent, for one country."""
-    return (deaths.filter((F.col("location") == F.lit(place)) & _countries)
+    return (deaths.filter((F.col("location") == F.lit(place)) & _countries())
             .select("location", "date", "population", "total_cases",
                     percentage("total_cases", "population").alias("infection_percentage"))
             .orderBy("date"))
@@ -76,7 +81,7 @@ def _peak_infection(rows: DataFrame, keys: list[str], rate_name: str) -> DataFra
 
 def peak_infection(deaths: DataFrame) -> DataFrame:
     """Countries ranked by the highest share of their population ever infected."""
-    return _peak_infection(deaths.filter(_countries), ["location", "population"], "infection_percentage")
+    return _peak_infection(deaths.filter(_countries()), ["location", "population"], "infection_percentage")
 
 
 def _highest_deaths(rows: DataFrame) -> DataFrame:
@@ -87,12 +92,12 @@ def _highest_deaths(rows: DataFrame) -> DataFrame:
 
 def deaths_by_country(deaths: DataFrame) -> DataFrame:
     """Countries ranked by their highest cumulative death count."""
-    return _highest_deaths(deaths.filter(_countries))
+    return _highest_deaths(deaths.filter(_countries()))
 
 
 def deaths_by_region(deaths: DataFrame) -> DataFrame:
     """Aggregate rows (world, continents, unions) ranked by their highest cumulative death count."""
-    return _highest_deaths(deaths.filter(_aggregates))
+    return _highest_deaths(deaths.filter(_aggregates()))
 
 
 def world_cumulative_sums(deaths: DataFrame, place: str = "World") -> DataFrame:
@@ -102,7 +107,7 @@ def world_cumulative_sums(deaths: DataFrame, place: str = "World") -> DataFrame:
     published "global numbers" are defined, not as true totals (see
     ``global_totals`` for those).
     """
-    return (deaths.filter((F.col("location") == F.lit(place)) & _aggregates)
+    return (deaths.filter((F.col("location") == F.lit(place)) & _aggregates())
             .groupBy("location")
             .agg(F.sum("total_cases").alias("total_cases_sum"),
                  F.sum(text_to_int("total_deaths")).alias("total_deaths_sum"))
@@ -110,7 +115,7 @@ def world_cumulative_sums(deaths: DataFrame, place: str = "World") -> DataFrame:
 
 
 def _joined_countries(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    d = deaths.filter(_countries).select("continent", "location", "date", "population")
+    d = deaths.filter(_countries()).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
     joined = d.join(v, on=["location", "date"], how="inner")
     return joined.withColumn(
@@ -153,7 +158,7 @@ def vaccinated_share(deaths: DataFrame, vaccinations: DataFrame, root: str,
 
 def global_totals(deaths: DataFrame) -> DataFrame:
     """One row: the sum of daily cases and deaths over country rows, and the death percentage."""
-    return (deaths.filter(_countries)
+    return (deaths.filter(_countries())
             .agg(F.sum("new_cases").alias("total_cases"),
                  F.sum(text_to_int("new_deaths")).alias("total_deaths"))
             .withColumn("death_percentage", percentage("total_deaths", "total_cases")))
@@ -161,7 +166,7 @@ def global_totals(deaths: DataFrame) -> DataFrame:
 
 def deaths_by_location(deaths: DataFrame, excluded: tuple[str, ...] = DASHBOARD_EXCLUDED) -> DataFrame:
     """Total deaths per country from daily counts, leaving out the listed aggregate locations."""
-    return (deaths.filter(_countries & ~F.col("location").isin(*excluded))
+    return (deaths.filter(_countries() & ~F.col("location").isin(*excluded))
             .groupBy("location")
             .agg(F.sum(text_to_int("new_deaths")).alias("total_death_count"))
             .orderBy(F.col("total_death_count").desc_nulls_last()))
