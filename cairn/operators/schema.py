@@ -73,16 +73,24 @@ def valid_row(fields: list[FieldSpec]) -> Column:
     return reduce(lambda a, b: a & b, checks, F.lit(True))
 
 
+# A value of each type that stands in when Spark must be told a column is never NULL.
+def _filler(dtype: str) -> Column:
+    literals = {"bigint": "CAST(0 AS BIGINT)", "int": "0", "double": "CAST(0 AS DOUBLE)", "string": "''",
+                "timestamp_ntz": "TIMESTAMP_NTZ'1970-01-01 00:00:00'"}
+    return F.expr(literals[dtype])
+
+
 def conform(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:
     """Clean rows: allowed columns only, clean names and types, NOT NULL columns non-nullable."""
     check_columns(raw, fields)
     typed = raw.filter(valid_row(fields)).select(_typed(fields))
-    required = [F.col(f.clean).isNotNull() for f in fields if f.not_null]
-    # The rows are already valid; restating the NOT NULL columns as a filter lets
-    # Spark mark them non-nullable, which writers turn into NOT NULL declarations.
-    if required:
-        typed = typed.filter(reduce(lambda a, b: a & b, required))
-    return typed
+    # The rows kept have a value in every NOT NULL column, so the coalesce never
+    # takes its filler; it only lets Spark mark the column non-nullable, which
+    # writers (Parquet, JDBC) turn into NOT NULL declarations.
+    return typed.select([
+        F.coalesce(F.col(f.clean), _filler(f.dtype)).alias(f.clean) if f.not_null
+        else F.col(f.clean)
+        for f in fields])
 
 
 def violations(raw: DataFrame, fields: list[FieldSpec], table_name: str) -> DataFrame:
