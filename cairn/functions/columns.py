@@ -64,12 +64,14 @@ def parse_day_first(c: Column | str) -> Column:
     """Parse ``d-M-yyyy H:m`` text as a timestamp without time zone, seconds 0.
 
     The whole text must match; the fields must name a real calendar date, hour
-    0-23 and minute 0-59. Anything else gives NULL.
+    0-23 and minute 0-59. Anything else gives NULL. The shape is checked by one
+    regular expression and the fields are then cut out by a single split.
     """
     c = _col(c)
+    fields = F.split(c, "[- :]", 5)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, DAY_FIRST_TIME, i).try_cast("int")
+        return F.element_at(fields, i).try_cast("int")
 
     return F.when(
         c.rlike(DAY_FIRST_TIME),
@@ -103,9 +105,13 @@ def weekday_name(c: Column | str) -> Column:
 
 
 def truncate_to_second(c: Column | str) -> Column:
-    """Drop the sub-second part of a timestamp without time zone."""
-    c = _col(c)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
+    """Drop the sub-second part of a timestamp without time zone.
+
+    The value's text form starts with ``yyyy-MM-dd HH:mm:ss``; cutting it there
+    and reading it back is exact and several times cheaper than rebuilding the
+    value from its fields.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19).cast("timestamp_ntz")
 
 
 def text_before_first(c: Column | str, sep: str = ",") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from cairn.functions.columns import parse_day_first, truncate_to_second
+from cairn.functions.columns import parse_day_first
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ def _typed(fields: list[FieldSpec]) -> list[Column]:
     cols = []
     for f in fields:
         c = F.col(f"`{f.raw}`")
-        value = truncate_to_second(parse_day_first(c.cast("string"))) if f.day_first_time else c.cast(f.dtype)
+        # Parsed times carry no seconds, so they are already whole seconds.
+        value = parse_day_first(c.cast("string")) if f.day_first_time else c.cast(f.dtype)
         cols.append(value.alias(f.clean))
     return cols
 
