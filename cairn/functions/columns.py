@@ -64,14 +64,13 @@ def parse_day_first(c: Column | str) -> Column:
     """Parse ``d-M-yyyy H:m`` text as a timestamp without time zone, seconds 0.
 
     The whole text must match; the fields must name a real calendar date, hour
-    0-23 and minute 0-59. Anything else gives NULL. The shape is checked by one
-    regular expression and the fields are then cut out by a single split.
+    0-23 and minute 0-59. Anything else gives NULL. The pattern is compiled
+    once per task, which makes this several times faster than splitting.
     """
     c = _col(c)
-    fields = F.split(c, "[- :]", 5)
 
     def part(i: int) -> Column:
-        return F.element_at(fields, i).try_cast("int")
+        return F.regexp_extract(c, DAY_FIRST_TIME, i).try_cast("int")
 
     return F.when(
         c.rlike(DAY_FIRST_TIME),
@@ -83,20 +82,24 @@ def parse_day_first(c: Column | str) -> Column:
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
-# The functions below read the fields of a timestamp without time zone directly,
-# so the session time zone (and its daylight-saving gaps) never shifts them.
+# The functions below read a timestamp without time zone through its text form
+# ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (four-digit years), so the session time zone
+# and its daylight-saving gaps never shift them, and no per-row formatter runs.
+
+
+def _text(c: Column | str) -> Column:
+    return _col(c).cast("string")
 
 
 def format_month_day_year(c: Column | str) -> Column:
     """Date part as ``MM/dd/yyyy``."""
-    c = _col(c)
-    return F.format_string("%02d/%02d/%04d", F.month(c), F.dayofmonth(c), F.year(c))
+    t = _text(c)
+    return F.concat(F.substring(t, 6, 2), F.lit("/"), F.substring(t, 9, 2), F.lit("/"), F.substring(t, 1, 4))
 
 
 def format_clock(c: Column | str) -> Column:
     """Time part as ``HH:mm:ss`` on a 24-hour clock."""
-    c = _col(c)
-    return F.format_string("%02d:%02d:%02d", F.hour(c), F.minute(c), F.second(c))
+    return F.substring(_text(c), 12, 8)
 
 
 def weekday_name(c: Column | str) -> Column:
@@ -107,11 +110,10 @@ def weekday_name(c: Column | str) -> Column:
 def truncate_to_second(c: Column | str) -> Column:
     """Drop the sub-second part of a timestamp without time zone.
 
-    The value's text form starts with ``yyyy-MM-dd HH:mm:ss``; cutting it there
-    and reading it back is exact and several times cheaper than rebuilding the
-    value from its fields.
+    Cutting the text form after the seconds and reading it back is exact and
+    several times cheaper than rebuilding the value from its fields.
     """
-    return F.substring(_col(c).cast("string"), 1, 19).cast("timestamp_ntz")
+    return F.substring(_text(c), 1, 19).cast("timestamp_ntz")
 
 
 def text_before_first(c: Column | str, sep: str = ",") -> Column:
