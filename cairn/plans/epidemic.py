@@ -19,7 +19,7 @@ and filters reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import percentage, text_to_int
@@ -182,6 +182,22 @@ def infection_by_date(deaths: DataFrame) -> DataFrame:
     return _peak_infection(deaths, ["location", "population", "date"], "percent_population_infected")
 
 
+def weekly_new_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
+    """Per country and day, the average of new_cases over that day and the six before it.
+
+    Repeated rows of a location and day are copies, so each day counts once.
+    Days missing from the panel are simply absent from the window. The rows
+    are partitioned by location once; the dedup and the window both reuse
+    that partitioning, so there is a single shuffle.
+    """
+    by_location = deaths.filter(_countries()).select("location", "date", "new_cases").repartition("location")
+    days_seen = by_location.groupBy("location", "date").agg(F.first("new_cases").alias("new_cases"))
+    window = (Window.partitionBy("location").orderBy(F.unix_date(F.to_date("date")))
+              .rangeBetween(-(days - 1), 0))
+    return (days_seen.withColumn("new_cases_7day_avg", F.avg("new_cases").over(window))
+            .orderBy("location", "date"))
+
+
 DASHBOARD_EXTRACTS = {
     "dash_global_totals": global_totals,
     "dash_deaths_by_location": deaths_by_location,

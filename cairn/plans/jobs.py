@@ -95,6 +95,10 @@ def epi_vaccinated_share(spark, base_dir):
                                      output_root(spark))
 
 
+def epi_weekly_new_cases(spark, base_dir):
+    return epidemic.weekly_new_cases(_deaths(spark, base_dir))
+
+
 def dash_global_totals(spark, base_dir):
     return epidemic.global_totals(_deaths(spark, base_dir))
 
@@ -279,6 +283,10 @@ def social_commenter_count(spark, base_dir):
     return social.commenter_count(*_clean(spark, base_dir, "users", "comments"))
 
 
+def social_follower_counts(spark, base_dir):
+    return social.follower_counts(*_clean(spark, base_dir, "users", "follows"))
+
+
 def social_posts_histogram(spark, base_dir):
     return social.posts_histogram(*_clean(spark, base_dir, "users", "photos"))
 
@@ -315,5 +323,9 @@ def price_history_stream(spark, base_dir):
     return price_stream.read_stream_history(spark, history)
 
 
+def price_changes(spark, base_dir):
+    return prices.price_changes(read_table(spark, base_dir, "page_snapshots"))
+
+
 def page_first_matches(spark, base_dir):
     return prices.page_first_matches(read_table(spark, base_dir, "pages"))

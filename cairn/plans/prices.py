@@ -13,7 +13,7 @@ network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import drop_first_char, price_amount
@@ -30,18 +30,42 @@ EMPTY_TEXT_MARK = "\u0000"
 
 
 def extract_rows(snapshots: DataFrame) -> DataFrame:
-    """snapshot_id, url, title, price, price_amount, date for every snapshot row (repeats kept)."""
+    """snapshot_id, url, title, price, price_amount, date, fetched_at for every snapshot row (repeats kept)."""
     parsed = html_select_first(snapshots, "html", {"title": TITLE_SELECTOR, "__price_text": PRICE_SELECTOR},
                                keep=["snapshot_id", "url", "fetched_at"])
     price = drop_first_char("__price_text")
     return parsed.select("snapshot_id", "url", "title", price.alias("price"),
                          price_amount(price).alias("price_amount"),
-                         F.to_date("fetched_at").alias("date"))
+                         F.to_date("fetched_at").alias("date"), "fetched_at")
 
 
 def price_extract(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot: title, price (sign removed), price_amount and date."""
-    return extract_rows(snapshots).dropDuplicates(["snapshot_id"])
+    return (extract_rows(snapshots).dropDuplicates(["snapshot_id"])
+            .select("snapshot_id", "url", "title", "price", "price_amount", "date"))
+
+
+def product_key(url: Column) -> Column:
+    """The product a page url stands for: the url without its query string."""
+    return F.regexp_replace(url, r"\?.*\z", "")
+
+
+def price_changes(snapshots: DataFrame) -> DataFrame:
+    """Each priced snapshot of a product with the previous priced snapshot's amount and the change.
+
+    A product is its url without the query string, since the same page is
+    fetched under both forms. Snapshots are ordered by fetch time, then id;
+    snapshots without a readable amount are left out. The first snapshot of a
+    product has no previous amount.
+    """
+    priced = (extract_rows(snapshots).dropDuplicates(["snapshot_id"])
+              .filter(F.col("price_amount").isNotNull())
+              .withColumn("product_url", product_key(F.col("url"))))
+    order = Window.partitionBy("product_url").orderBy("fetched_at", "snapshot_id")
+    previous = F.lag("price_amount").over(order)
+    return (priced.select("product_url", "snapshot_id", "fetched_at", "price_amount",
+                          previous.alias("previous_price_amount"))
+            .withColumn("price_change", F.col("price_amount") - F.col("previous_price_amount")))
 
 
 def read_history(spark: SparkSession, history_dir: str, schema: str = HISTORY_SCHEMA) -> DataFrame:

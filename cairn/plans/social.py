@@ -285,6 +285,23 @@ def commenter_count(users: DataFrame, comments: DataFrame) -> DataFrame:
     return commenters(users, comments).agg(F.count("username").alias("total_users_with_comments"))
 
 
+def follower_counts(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """Every user with the number of follows rows naming them as followee and as follower.
+
+    Follows are counted per user before the joins, so a user followed by a
+    large share of everyone is reduced on the map side.
+    """
+    followers = counts_per_key(follows.filter(F.col("followee_id").isNotNull()), "followee_id", name="followers")
+    following = counts_per_key(follows, "follower_id", name="following")
+    u = users.select("id", "username")
+    joined = (u.join(followers, u["id"] == followers["followee_id"], "left")
+              .join(following, u["id"] == following["follower_id"], "left"))
+    return (joined.select("id", "username",
+                          F.coalesce(F.col("followers"), F.lit(0).cast("bigint")).alias("followers"),
+                          F.coalesce(F.col("following"), F.lit(0).cast("bigint")).alias("following"))
+            .orderBy(F.col("followers").desc(), F.col("id")))
+
+
 def posts_histogram(users: DataFrame, photos: DataFrame, bins: int = 10) -> DataFrame:
     """Posts per username in ``bins`` equal-width bins."""
     return distributions.histogram_fixed(post_ranking(users, photos), "total_posts", bins)

@@ -78,3 +78,19 @@ def test_page_first_matches_on_stored_pages(spark, data_root):
     assert len(rows) == pages.count()
     assert sum(r.title_text is not None for r in rows) > 0
     assert all(r.title_text is None or r.title_text == r.title_text.strip() for r in rows)
+
+
+def test_price_changes_follow_each_product_in_fetch_order(spark):
+    t = datetime.datetime(2022, 5, 1, 8, 0)
+    rows = [(10, "https://shop.test/p/1", t, 200, page("A", "$10.00")),
+            (11, "https://shop.test/p/1?ref=x", t + datetime.timedelta(days=1), 200, page("A", "$12.50")),
+            (12, "https://shop.test/p/1", t + datetime.timedelta(days=2), 503, None),
+            (12, "https://shop.test/p/1", t + datetime.timedelta(days=2), 503, None),
+            (13, "https://shop.test/p/1", t + datetime.timedelta(days=3), 200, page("A", "$9.00")),
+            (20, "https://shop.test/p/2", t, 200, page("B", "$1,000.00"))]
+    got = sorted((r.product_url, r.snapshot_id, r.price_amount, r.previous_price_amount, r.price_change)
+                 for r in prices.price_changes(snapshots(spark, rows)).collect())
+    assert got == [("https://shop.test/p/1", 10, Decimal("10.00"), None, None),
+                   ("https://shop.test/p/1", 11, Decimal("12.50"), Decimal("10.00"), Decimal("2.50")),
+                   ("https://shop.test/p/1", 13, Decimal("9.00"), Decimal("12.50"), Decimal("-3.50")),
+                   ("https://shop.test/p/2", 20, Decimal("1000.00"), None, None)]

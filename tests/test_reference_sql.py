@@ -31,6 +31,7 @@ CASES = {
     "epi_world_cumulative_sums": "world_cumulative_sums",
     "epi_rolling_vaccinations": "rolling_vaccinations",
     "epi_vaccinated_share": "vaccinated_share",
+    "epi_weekly_new_cases": "weekly_new_cases",
     "dash_global_totals": "global_totals",
     "dash_deaths_by_location": "deaths_by_location",
     "dash_infection_by_location": "infection_by_location",
@@ -75,6 +76,7 @@ CASES = {
     "social_extremes_share": "extremes_share",
     "social_commenters": "commenters",
     "social_commenter_count": "commenter_count",
+    "social_follower_counts": "follower_counts",
     "social_posts_histogram": "posts_histogram",
     "social_comments_histogram": "comments_histogram",
 }
