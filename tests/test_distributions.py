@@ -11,7 +11,7 @@ from cairn.operators import distributions as D
 
 
 def values(spark, xs):
-    return spark.createDataFrame([(x,) for x in xs], "v double")
+    return spark.createDataFrame([(None if x is None else float(x),) for x in xs], "v double")
 
 
 def test_fixed_bins_put_maximum_in_last_bin(spark):
