@@ -71,6 +71,25 @@ def fill_from_group(df: DataFrame, column: str, key: str) -> DataFrame:
     return has_value.unionByName(filled)
 
 
+def update_from_join(target: DataFrame, source: DataFrame, on: list[str], updates: dict[str, str],
+                     where: Column | None = None) -> DataFrame:
+    """Overwrite columns of ``target`` with values from matching ``source`` rows.
+
+    ``updates`` maps a target column to the source column that supplies it.
+    The source is first reduced to one row per key (the smallest value of each
+    supplying column), so the row count of ``target`` never changes; rows with
+    no match, or where ``where`` is not true, keep their values.
+    """
+    reduced = source.groupBy(*on).agg(*[F.min(src).alias(f"__new_{dst}") for dst, src in updates.items()])
+    joined = target.join(reduced, on=on, how="left")
+    applies = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    for dst in updates:
+        new = F.col(f"__new_{dst}")
+        joined = joined.withColumn(dst, F.when(applies & new.isNotNull(), new.cast(target.schema[dst].dataType))
+                                   .otherwise(F.col(dst)))
+    return joined.select(target.columns)
+
+
 def fill_candidates(df: DataFrame, column: str, key: str, row_id: str) -> DataFrame:
     """Pair every row missing ``column`` with every other row of its ``key``.
 

@@ -9,7 +9,6 @@ a mix.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -67,14 +66,6 @@ def _version_tag() -> str:
     return f"v{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
 def publish_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch the table to it.
 
@@ -97,6 +88,32 @@ def publish_table(df: DataFrame, name: str, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def recreate_table(spark: SparkSession, name: str, schema: str, root: str) -> DataFrame:
+    """Drop table ``name`` if present and publish it again, empty, with ``schema``."""
+    return publish_table(spark.createDataFrame([], schema), name, root)
+
+
+def append_rows(df: DataFrame, name: str, columns: list[str] | None = None) -> None:
+    """Append the rows of ``df`` to table ``name``, matching columns by name.
+
+    ``columns`` picks and orders the columns taken from ``df``; the table's own
+    types are applied with explicit casts, so text that does not fit fails the
+    write instead of being stored silently as NULL.
+    """
+    spark = df.sparkSession
+    target = spark.table(name).schema
+    source = df.select(*(columns or [f.name for f in target.fields]))
+    if len(source.columns) != len(target.fields):
+        raise ValueError(f"table {name} has {len(target.fields)} columns, got {len(source.columns)}")
+    typed = source.select([source[c].cast(f.dataType).alias(f.name) for c, f in zip(source.columns, target.fields)])
+    typed.write.insertInto(name)
+
+
+def append_by_position(df: DataFrame, name: str) -> None:
+    """Append a query result to table ``name`` by column position, casting to the table's types."""
+    append_rows(df, name, columns=df.columns)
+
+
 def stage_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """Stage an intermediate result as a table and read it back, cutting the lineage.
 
@@ -105,9 +122,3 @@ def stage_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """
     return publish_table(df, name, root)
 
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder (no-op for remote file systems, which Spark creates on write)."""
-    local = _local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)

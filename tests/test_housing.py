@@ -107,3 +107,12 @@ def test_deduplicate_properties(spark, rows):
     assert sorted(r.unique_id for r in housing.deduplicate(kept).collect()) == sorted(r.unique_id for r in kept.collect())
     groups = {(p, a, x) for p, a, x in rows}
     assert kept.count() == len(groups)
+
+
+def test_update_from_join_keeps_row_count(spark):
+    from pyspark.sql import functions as F
+    from cairn.operators.cleaning import update_from_join
+    target = spark.createDataFrame([(1, "P", None), (2, "P", "kept"), (3, "Q", None)], "id bigint, k string, v string")
+    source = spark.createDataFrame([("P", "b"), ("P", "a")], "k string, w string")
+    got = update_from_join(target, source, ["k"], {"v": "w"}, where=F.col("v").isNull())
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "P", "a"), (2, "P", "kept"), (3, "Q", None)]

@@ -66,3 +66,14 @@ def test_jdbc_round_trip_declares_not_null(spark):
         "FROM SYS.SYSCOLUMNS c JOIN SYS.SYSTABLES t ON c.REFERENCEID = t.TABLEID WHERE t.TABLENAME = 'USERS'"))
     types = {r.NAME: r.TYPE for r in columns.collect()}
     assert all("NOT NULL" in types[c] for c in ("id", "username", "created_at")), types
+
+
+def test_recreate_and_append(spark, scratch_dir):
+    from cairn.sources.tables import append_by_position, append_rows, recreate_table
+    table = recreate_table(spark, "appended_test", "id bigint, name string", scratch_dir)
+    assert table.count() == 0
+    append_rows(spark.createDataFrame([("x", 1)], "name string, id int"), "appended_test")
+    append_by_position(spark.createDataFrame([(2, "y")], "n int, s string"), "appended_test")
+    assert sorted(tuple(r) for r in spark.table("appended_test").collect()) == [(1, "x"), (2, "y")]
+    recreate_table(spark, "appended_test", "id bigint, name string", scratch_dir)
+    assert spark.table("appended_test").count() == 0
