@@ -134,9 +134,14 @@ def signups_by_weekday(users: DataFrame) -> DataFrame:
             .orderBy(F.col("registered_users").desc()))
 
 
+def _owners(photos: DataFrame) -> DataFrame:
+    """Distinct photo owners; the partial aggregation collapses prolific owners before the join."""
+    return photos.select(F.col("user_id").alias("__owner")).distinct()
+
+
 def never_posted(users: DataFrame, photos: DataFrame) -> DataFrame:
     """Users whose id owns no photo, with number_of_photos 0, by id."""
-    owners = photos.select(F.col("user_id").alias("__owner"))
+    owners = _owners(photos)
     return (users.join(owners, users["id"] == owners["__owner"], "left_anti")
             .select("id", "username").distinct()
             .withColumn("number_of_photos", F.lit(0).cast("bigint"))
@@ -188,7 +193,7 @@ def total_posts(users: DataFrame, photos: DataFrame) -> DataFrame:
 
 def poster_count(users: DataFrame, photos: DataFrame) -> DataFrame:
     """Number of distinct usernames that own at least one photo."""
-    owners = photos.select(F.col("user_id").alias("__owner"))
+    owners = _owners(photos)
     return (users.join(owners, users["id"] == owners["__owner"], "left_semi")
             .agg(F.count_distinct("username").alias("total_users_posted")))
 
