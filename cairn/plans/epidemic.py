@@ -115,12 +115,26 @@ def world_cumulative_sums(deaths: DataFrame, place: str = "World") -> DataFrame:
 
 
 def _joined_countries(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Country rows paired with vaccination rows of the same location and day, with the running total.
+
+    The running total of a pair is the sum of vaccinations over every pair of
+    its location up to its day. Each day contributes (country rows of that day)
+    x (sum of that day's vaccinations), so the total is a running sum over one
+    row per location and day, joined back to the pairs on (location, date).
+    The window therefore never holds more than the days of one location, however
+    often a location-day repeats, and the pairs are shuffled once, for the join.
+    """
     d = deaths.filter(_countries()).select("continent", "location", "date", "population")
     v = vaccinations.select("location", "date", "new_vaccinations")
-    joined = d.join(v, on=["location", "date"], how="inner")
-    return joined.withColumn(
-        "rolling_people_vaccinated",
-        running_total(text_to_int("new_vaccinations"), ["location"], ["date"]))
+    keys = ["location", "date"]
+    country_rows = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    vaccinated = v.groupBy(*keys).agg(F.sum(text_to_int("new_vaccinations")).alias("__vaccinated"))
+    daily = (country_rows.join(vaccinated, on=keys, how="inner")
+             .select(*keys, (F.col("__rows") * F.col("__vaccinated")).alias("__day_total")))
+    totals = daily.select(*keys, running_total(F.col("__day_total"), ["location"], ["date"])
+                          .alias("rolling_people_vaccinated"))
+    pairs = d.join(v, on=keys, how="inner")
+    return pairs.join(totals, on=keys, how="inner")
 
 
 def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
