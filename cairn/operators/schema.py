@@ -42,29 +42,33 @@ def raw_schema(fields: list[FieldSpec], extra: list[tuple[str, str]] = ()) -> St
     return StructType(out)
 
 
-def _typed(fields: list[FieldSpec]) -> list[Column]:
-    cols = []
-    for f in fields:
-        c = F.col(f"`{f.raw}`")
+def _value(f: FieldSpec) -> Column:
+    raw = F.col(f"`{f.raw}`")
+    if f.day_first_time:
         # Parsed times carry no seconds, so they are already whole seconds.
-        value = parse_day_first(c.cast("string")) if f.day_first_time else c.cast(f.dtype)
-        cols.append(value.alias(f.clean))
-    return cols
+        return parse_day_first(raw.cast("string"))
+    # A no-op on typed sources such as Parquet; text from CSV that is not a
+    # value of the declared type becomes NULL here and is rejected below.
+    return raw.try_cast(f.dtype)
+
+
+def _typed(fields: list[FieldSpec]) -> list[Column]:
+    return [_value(f).alias(f.clean) for f in fields]
 
 
 def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
-    """(field, reason) pairs where reason is NULL when the rule holds."""
+    """(field, reason) pairs where reason is NULL when the rule holds.
+
+    Reasons: 'null' for a NULL in a NOT NULL column, 'invalid_time' for a time
+    that is not a valid day-first time, 'invalid_value' for text that is not a
+    value of the declared type.
+    """
     out = []
     for f in fields:
         raw = F.col(f"`{f.raw}`")
-        if f.day_first_time:
-            reason = (F.when(raw.isNull(), F.lit("null") if f.not_null else F.lit(None))
-                      .when(parse_day_first(raw.cast("string")).isNull(), F.lit("invalid_time")))
-        elif f.not_null:
-            reason = F.when(raw.isNull(), F.lit("null"))
-        else:
-            continue
-        out.append((f, reason))
+        missing = F.lit("null") if f.not_null else F.lit(None)
+        invalid = F.lit("invalid_time") if f.day_first_time else F.lit("invalid_value")
+        out.append((f, F.when(raw.isNull(), missing).when(_value(f).isNull(), invalid)))
     return out
 
 

@@ -24,6 +24,7 @@ from cairn.operators import distributions
 from cairn.operators.metrics import one_row_total, top_k
 from cairn.operators.relations import counts_per_key, outer_activity
 from cairn.operators.schema import FieldSpec, conform, violations as rule_violations
+from cairn.sources.files import csv_scan
 from cairn.sources.jdbc import jdbc_sink, row_count
 from cairn.sources.tables import publish_table
 
@@ -75,6 +76,15 @@ def schema_violations(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def read_exports_csv(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Raw exports from CSV files with a header line, every column read as text.
+
+    The allowed columns are then found by header name and typed by ``clean``,
+    so the exports may carry extra columns in any order.
+    """
+    return {name: csv_scan(spark, path, infer=False) for name, path in paths.items()}
+
+
 def ingest(raw: dict[str, DataFrame], root: str, prefix: str = "") -> DataFrame:
     """Publish the clean tables and their quarantine; one row of counts per table.
 

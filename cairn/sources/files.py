@@ -24,11 +24,16 @@ CSV_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
-    """Read CSV files with a header. A declared schema is preferred; without one types are inferred."""
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = True,
+             **options: str) -> DataFrame:
+    """Read CSV files with a header.
+
+    A declared schema is preferred. Without one, types are inferred, or with
+    ``infer=False`` every column is read as text.
+    """
     reader = spark.read.options(**CSV_OPTIONS).options(**options)
     if schema is None:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", "true" if infer else "false")
     else:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -141,3 +141,22 @@ def test_ingest_replaces_tables_on_rerun(spark, scratch_dir):
     assert first == second == [("users", 2, 1, 1)]
     assert spark.table("t_users").count() == 1
     assert spark.table("t_users_rejected").count() == 1
+
+
+def test_ingest_from_csv_exports(spark, scratch_dir):
+    import os
+    # Made-up raw users export: an extra column first, then the allowed ones; one id is not a number.
+    path = os.path.join(scratch_dir, "users.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("account_type,id,name,created_time\n")
+        out.write("personal,1,ann ,13-04-2017 08:04\n")
+        out.write('creator,2,"Zoë, the second",3-4-2017 8:04\n')
+        out.write("personal,x3,bob,13-04-2017 08:04\n")
+        out.write("personal,4,,13-04-2017 08:04\n")
+    raw = social.read_exports_csv(spark, {"users": path})
+    clean = social.clean(raw["users"], "users")
+    assert sorted((r.id, r.username) for r in clean.collect()) == [(1, "ann "), (2, "Zoë, the second")]
+    reasons = sorted((r.column_name, r.reason) for r in social.violations(raw["users"], "users").collect())
+    assert reasons == [("id", "invalid_value"), ("username", "null")]
+    counts = [tuple(r) for r in social.ingest(raw, scratch_dir, prefix="csv_").collect()]
+    assert counts == [("users", 4, 2, 2)]
