@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what each analysis returns.
 
-The files are written in the shape of the original questions (outer joins with
+The files state each result in the most direct SQL form (outer joins with
 HAVING, self-joins, correlated subqueries), independently of the Spark plans,
 over the input tables registered as views under their own names. Files whose
 first line is ``-- over clean app tables`` continue the ``WITH`` clause of

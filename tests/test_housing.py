@@ -1,4 +1,7 @@
-"""Property-sales cleaning on small made-up sales, including the awkward cases."""
+"""Property-sales cleaning on small made-up sales, including the awkward cases.
+
+Every sale, owner and address below is invented for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Every analysis with a SQL statement of its result matches that SQL, run by DuckDB.
 
-The SQL files restate each question in its original logical shape (outer
-joins with HAVING, self-joins, correlated subqueries), so they check the Spark
-rewrites independently. Rows are compared as multisets; doubles to 1e-9.
+The SQL files state each result in its most direct form (outer joins with
+HAVING, self-joins, correlated subqueries), so they check the Spark rewrites
+(aggregate-first joins, anti and semi joins, windows) independently. Rows are compared as multisets; doubles to 1e-9.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Engagement questions on small made-up app tables, with the awkward cases of each."""
+"""Engagement questions on small made-up app tables, with the awkward cases of each.
+
+Every user, photo, like and comment below is invented for the tests.
+"""
 
 from __future__ import annotations
 
