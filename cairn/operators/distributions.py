@@ -46,6 +46,25 @@ def _bin_edges(stats: DataFrame, bins: Column) -> DataFrame:
             .withColumn("__w", (F.col("__bhi") - F.col("__blo")) / F.col("__bins")))
 
 
+# Bins generated per spine chunk; chunks are spread over tasks before they are expanded.
+SPINE_CHUNK = 65536
+
+
+def _bin_spine(edges: DataFrame) -> DataFrame:
+    """Every bin number 1..bins, generated in bounded chunks spread over tasks.
+
+    A data-chosen bin count can be very large, so no single array holds all
+    bins: the one-row statistics first yield one row per chunk, the chunks are
+    redistributed, and each expands only its own range.
+    """
+    chunks = edges.select(
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__bins") - 1) / SPINE_CHUNK))).alias("__chunk"),
+        "__bins", "__blo", "__w").repartition("__chunk")
+    first = F.col("__chunk") * SPINE_CHUNK + 1
+    last = F.least(F.col("__bins"), (F.col("__chunk") + 1) * SPINE_CHUNK)
+    return chunks.select(F.explode(F.sequence(first, last)).alias("bin"), "__blo", "__w")
+
+
 def _histogram(values: DataFrame, column: str, edges: DataFrame) -> DataFrame:
     one = F.broadcast(edges.select("__bins", "__blo", "__w"))
     v = F.col(column).cast("double")
@@ -53,8 +72,7 @@ def _histogram(values: DataFrame, column: str, edges: DataFrame) -> DataFrame:
               .select(F.least(F.floor((F.col("__v") - F.col("__blo")) / F.col("__w")) + 1,
                                F.col("__bins")).cast("bigint").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("value_count")))
-    spine = edges.select(F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__bins"))).alias("bin"),
-                         "__blo", "__w")
+    spine = _bin_spine(edges)
     return (spine.join(binned, on="bin", how="left")
             .select("bin",
                     (F.col("__blo") + (F.col("bin") - 1) * F.col("__w")).alias("bin_start"),

@@ -67,3 +67,11 @@ def test_histogram_survives_repartitioning(spark):
     a = D.histogram_fixed(values(spark, xs), "v", 10).orderBy("bin").collect()
     b = D.histogram_fixed(values(spark, xs).repartition(7), "v", 10).orderBy("bin").collect()
     assert a == b
+
+
+def test_many_bins_span_several_chunks(spark):
+    bins = D.SPINE_CHUNK + 10
+    rows = D.histogram_fixed(values(spark, [0, 1, 2, 1000]), "v", bins)
+    assert rows.count() == bins
+    assert rows.agg({"value_count": "sum"}).first()[0] == 4
+    assert sorted(r.bin for r in rows.filter("value_count > 0").collect())[-1] == bins
