@@ -16,6 +16,11 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 # Day-first wall-clock time: d-M-yyyy H:m with 1-2 digit fields and one space.
 DAY_FIRST_TIME = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
+# Day-first times that are valid on every calendar: day 1-28, month 1-12, a year
+# other than 0000, hour 0-23 and minute 0-59. Anything else needs the full parse.
+SURELY_VALID_DAY_FIRST_TIME = (r"^(0?[1-9]|1[0-9]|2[0-8])-(0?[1-9]|1[0-2])-(?!0000)[0-9]{4} "
+                               r"(0?[0-9]|1[0-9]|2[0-3]):(0?[0-9]|[1-5][0-9])\z")
+
 # A price amount: digits, optionally grouped in threes by commas, with an
 # optional decimal point and one or two decimals.
 PRICE_AMOUNT = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?\z"
@@ -78,6 +83,16 @@ def parse_day_first(c: Column | str) -> Column:
     )
 
 
+def is_day_first_time(c: Column | str) -> Column:
+    """True when ``parse_day_first`` gives a value, false otherwise (NULL text included).
+
+    One anchored pattern accepts the times that are valid on any calendar; only
+    the rest (days 29-31 and malformed text) are parsed in full.
+    """
+    c = _col(c)
+    return F.coalesce(c.rlike(SURELY_VALID_DAY_FIRST_TIME) | parse_day_first(c).isNotNull(), F.lit(False))
+
+
 # English weekday names in the order of ``dayofweek`` (1 = Sunday).
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 

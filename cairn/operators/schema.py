@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from cairn.functions.columns import parse_day_first
+from cairn.functions.columns import is_day_first_time, parse_day_first
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
         raw = F.col(f"`{f.raw}`")
         missing = F.lit("null") if f.not_null else F.lit(None)
         invalid = F.lit("invalid_time") if f.day_first_time else F.lit("invalid_value")
-        out.append((f, F.when(raw.isNull(), missing).when(_value(f).isNull(), invalid)))
+        bad = ~is_day_first_time(raw.cast("string")) if f.day_first_time else _value(f).isNull()
+        out.append((f, F.when(raw.isNull(), missing).when(bad, invalid)))
     return out
 
 

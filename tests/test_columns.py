@@ -82,3 +82,16 @@ def test_price_amount_and_currency_sign(spark):
 def test_strip_whitespace_removes_unicode_space(spark):
     df = one_column(spark, ["\n\t  Item &  1  \n", "none", ""])
     assert [r[0] for r in df.select(C.strip_whitespace("v")).collect()] == ["Item &  1", "none", ""]
+
+
+def test_quick_validity_agrees_with_full_parse(spark):
+    import random
+    rng = random.Random(11)
+    texts = ["0-1-2017 00:00", "1-1-0000 00:00", "29-02-2016 12:00", "29-02-2017 12:00", "31-04-2017 10:10",
+             "28-02-2017 23:59", "1-13-2017 1:1", "01-01-2017 1:60", None, "", "1-1-2017 1:1 "]
+    for _ in range(400):
+        texts.append(f"{rng.randint(0, 32)}-{rng.randint(0, 13)}-{rng.choice(['0000', '2016', '2017', '1900', '2000'])} "
+                     f"{rng.randint(0, 25)}:{rng.randint(0, 61):0{rng.choice([1, 2])}d}")
+    df = one_column(spark, texts)
+    rows = df.select(C.is_day_first_time("v").alias("quick"), C.parse_day_first("v").isNotNull().alias("full")).collect()
+    assert all(r.quick == r.full for r in rows)
