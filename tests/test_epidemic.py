@@ -85,3 +85,17 @@ def test_weekly_average_counts_each_day_once(spark):
     assert got[day(0)] == 0.0
     # Day 8 averages days 2..8 except the missing day 5.
     assert got[day(8)] == pytest.approx((2 + 3 + 4 + 6 + 7 + 8) / 6)
+
+
+def test_reruns_replace_published_tables(spark, scratch_dir):
+    d = deaths(spark, [("Asia", "A", 1, 10.0, 1.0, 1.0, "1", "1"), ("Asia", "B", 1, 20.0, 2.0, 2.0, "1", "2"),
+                       (None, "World", 1, 30.0, 3.0, 3.0, "2", "3")])
+    v = vaccinations(spark, [("A", 1, "4"), ("B", 1, "5")])
+    first = sorted(tuple(r) for r in epidemic.dashboard_refresh(d, scratch_dir).collect())
+    second = sorted(tuple(r) for r in epidemic.dashboard_refresh(d, scratch_dir).collect())
+    assert first == second == [("dash_deaths_by_location", 2), ("dash_global_totals", 1),
+                               ("dash_infection_by_date", 3), ("dash_infection_by_location", 3)]
+    assert spark.table("dash_deaths_by_location").count() == 2
+    for _ in range(2):
+        epidemic.vaccinated_share(d, v, scratch_dir, "staged_rerun_test").collect()
+    assert spark.table("staged_rerun_test").count() == 2
