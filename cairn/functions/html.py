@@ -9,8 +9,8 @@ decide which text belongs to which element:
 
 - entities are decoded (also inside ``title`` and ``textarea``, whose content
   is text, not markup);
-- comments, and the contents of ``script``, ``style`` and similar raw-text
-  elements, carry no text;
+- comments and the contents of ``script`` and ``style`` carry no text; other
+  raw-text elements (``noscript``, ``xmp`` ...) keep their content as text;
 - void elements (``br``, ``img`` ...) never contain anything;
 - tags that the standard leaves open are closed implicitly: a block element
   closes an open ``p``, a new ``li`` closes the previous one, a new ``a``
@@ -31,7 +31,10 @@ import re
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
+# Elements whose content is raw text, not markup.
 RAW_TEXT = frozenset("script style xmp iframe noembed noframes noscript".split())
+# Raw-text elements whose content is not text of the page.
+HIDDEN_TEXT = frozenset("script style".split())
 ESCAPABLE_RAW_TEXT = frozenset("title textarea".split())
 # Start tags that close an open p element.
 CLOSES_P = frozenset(
@@ -177,7 +180,7 @@ class _FirstMatches(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self.raw_tag in RAW_TEXT:
+        if self.raw_tag in HIDDEN_TEXT:
             return
         if self.raw_tag in ESCAPABLE_RAW_TEXT:
             data = html.unescape(data)

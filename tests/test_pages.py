@@ -94,3 +94,8 @@ def test_price_changes_follow_each_product_in_fetch_order(spark):
                    ("https://shop.test/p/1", 11, Decimal("12.50"), Decimal("10.00"), Decimal("2.50")),
                    ("https://shop.test/p/1", 13, Decimal("9.00"), Decimal("12.50"), Decimal("-3.50")),
                    ("https://shop.test/p/2", 20, Decimal("1000.00"), None, None)]
+
+
+def test_raw_text_elements_keep_markup_as_text():
+    page = "<footer><noscript><b>on</b></noscript> &amp; <style>p{}</style>off</footer>"
+    assert first_texts(page, SELECTORS)[6] == "<b>on</b> & off"
