@@ -77,3 +77,22 @@ def test_recreate_and_append(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.table("appended_test").collect()) == [(1, "x"), (2, "y")]
     recreate_table(spark, "appended_test", "id bigint, name string", scratch_dir)
     assert spark.table("appended_test").count() == 0
+
+
+def test_sql_over_named_tables_with_bound_parameters(spark):
+    from cairn.sources.sql import sql_query
+    people = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "id bigint, name string")
+    got = sql_query(spark, "SELECT name, COUNT(*) AS n FROM people WHERE id >= :low GROUP BY name",
+                    tables={"people": people}, args={"low": 2})
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 1)]
+
+
+def test_csv_load_many_registers_views(spark, scratch_dir):
+    from cairn.sources.files import csv_load_many
+    path = f"{scratch_dir}/tags.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        # Made-up tag export with a quoted comma and a doubled quote.
+        out.write('id,tag text\n1,"sun, sea"\n2,"say ""hi"""\n')
+    frames = csv_load_many(spark, {"tags_csv": path})
+    assert [tuple(r) for r in frames["tags_csv"].orderBy("id").collect()] == [(1, "sun, sea"), (2, 'say "hi"')]
+    assert spark.sql("SELECT COUNT(*) FROM tags_csv").first()[0] == 2
