@@ -110,5 +110,7 @@ def violations(raw: DataFrame, fields: list[FieldSpec], table_name: str) -> Data
                                            F.col(f"`{f.raw}`").cast("string").alias("raw_value"),
                                            reason.alias("reason")))
         for f, reason in checks])
-    return (raw.select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
+    # Most rows break no rule; the cheap row check drops them before any array is built.
+    return (raw.filter(~valid_row(fields))
+            .select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
             .select(F.lit(table_name).alias("table_name"), "v.column_name", "v.raw_value", "v.reason"))
