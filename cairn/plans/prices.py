@@ -57,14 +57,28 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
     fetched under both forms. Snapshots are ordered by fetch time, then id;
     snapshots without a readable amount are left out. The first snapshot of a
     product has no previous amount.
+
+    The ordering work is split by calendar month: each (product, month) is
+    ordered on its own, and the first snapshot of a month takes the last
+    amount of the product's latest earlier month from a small per-product
+    window over month summaries. A product fetched far more often than others
+    is thereby spread over as many tasks as it has months.
     """
     priced = (extract_rows(snapshots).dropDuplicates(["snapshot_id"])
               .filter(F.col("price_amount").isNotNull())
-              .withColumn("product_url", product_key(F.col("url"))))
-    order = Window.partitionBy("product_url").orderBy("fetched_at", "snapshot_id")
-    previous = F.lag("price_amount").over(order)
-    return (priced.select("product_url", "snapshot_id", "fetched_at", "price_amount",
-                          previous.alias("previous_price_amount"))
+              .select(product_key(F.col("url")).alias("product_url"), "snapshot_id", "fetched_at", "price_amount",
+                      F.trunc(F.to_date("fetched_at"), "month").alias("__month")))
+    in_month = Window.partitionBy("product_url", "__month").orderBy("fetched_at", "snapshot_id")
+    ordered = priced.withColumn("__previous_in_month", F.lag("price_amount").over(in_month))
+    month_last = (priced.groupBy("product_url", "__month")
+                  .agg(F.max_by("price_amount", F.struct("fetched_at", "snapshot_id")).alias("__last")))
+    carried = month_last.select(
+        "product_url", "__month",
+        F.lag("__last").over(Window.partitionBy("product_url").orderBy("__month")).alias("__carried"))
+    previous = F.coalesce(F.col("__previous_in_month"), F.col("__carried"))
+    return (ordered.join(carried, on=["product_url", "__month"], how="left")
+            .select("product_url", "snapshot_id", "fetched_at", "price_amount",
+                    previous.alias("previous_price_amount"))
             .withColumn("price_change", F.col("price_amount") - F.col("previous_price_amount")))
 
 

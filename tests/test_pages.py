@@ -99,3 +99,14 @@ def test_price_changes_follow_each_product_in_fetch_order(spark):
 def test_raw_text_elements_keep_markup_as_text():
     page = "<footer><noscript><b>on</b></noscript> &amp; <style>p{}</style>off</footer>"
     assert first_texts(page, SELECTORS)[6] == "<b>on</b> & off"
+
+
+def test_price_changes_carry_across_months(spark):
+    rows = []
+    amounts = [5, 7, 6, 9, 9, 4, 8]
+    for k, a in enumerate(amounts):
+        when = datetime.datetime(2022, 1, 30) + datetime.timedelta(days=15 * k)
+        rows.append((100 + k, "https://shop.test/p/9", when, 200, page("C", f"${a}.00")))
+    got = sorted((r.snapshot_id, r.previous_price_amount) for r in prices.price_changes(snapshots(spark, rows)).collect())
+    expected = [(100 + k, None if k == 0 else Decimal(f"{amounts[k - 1]}.00")) for k in range(len(amounts))]
+    assert got == expected

@@ -66,3 +66,27 @@ def test_page_first_matches_match_patterns(spark, data_root, folder):
     got = {r.page_id: (r.title_text, r.headline, r.ad_text, r.nav_link, r.footer_text)
            for r in prices.page_first_matches(pages).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_changes_match_a_sorted_walk(spark, data_root, folder):
+    snapshots = spark.read.parquet(f"{data_root}/{folder}/page_snapshots.parquet")
+    seen = {}
+    for r in snapshots.select("snapshot_id", "url", "fetched_at", "html").collect():
+        price = snapshot_fields(r.html)[1]
+        amount = prices_amount(price)
+        if amount is not None:
+            seen[r.snapshot_id] = (r.url.split("?")[0], r.fetched_at, amount)
+    expected, last = {}, {}
+    for sid, (product, when, amount) in sorted(seen.items(), key=lambda kv: (kv[1][0], kv[1][1], kv[0])):
+        expected[sid] = last.get(product)
+        last[product] = amount
+    got = {r.snapshot_id: r.previous_price_amount for r in prices.price_changes(snapshots).collect()}
+    assert got == expected
+
+
+def prices_amount(price):
+    from decimal import Decimal
+    if price is None or not re.fullmatch(r"([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?", price):
+        return None
+    return Decimal(price.replace(",", "")).quantize(Decimal("0.01"))
