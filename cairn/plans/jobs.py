@@ -287,6 +287,10 @@ def social_follower_counts(spark, base_dir):
     return social.follower_counts(*_clean(spark, base_dir, "users", "follows"))
 
 
+def social_engagement_by_hour(spark, base_dir):
+    return social.engagement_by_hour(*_clean(spark, base_dir, "likes", "comments"))
+
+
 def social_posts_histogram(spark, base_dir):
     return social.posts_histogram(*_clean(spark, base_dir, "users", "photos"))
 

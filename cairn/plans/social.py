@@ -317,6 +317,23 @@ def follower_counts(users: DataFrame, follows: DataFrame) -> DataFrame:
             .orderBy(F.col("followers").desc(), F.col("id")))
 
 
+def engagement_by_hour(likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Likes and comments per hour of the day of their timestamps, for hours with any activity.
+
+    Each table is counted per hour on its own (a partial aggregation down to at
+    most 24 rows per task) before the two are put side by side.
+    """
+    per_hour = [
+        likes.groupBy(F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("likes")),
+        comments.groupBy(F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("comments")),
+    ]
+    joined = per_hour[0].join(per_hour[1], on="hour", how="full")
+    return (joined.select(F.col("hour").cast("bigint").alias("hour"),
+                          F.coalesce(F.col("likes"), F.lit(0).cast("bigint")).alias("likes"),
+                          F.coalesce(F.col("comments"), F.lit(0).cast("bigint")).alias("comments"))
+            .orderBy("hour"))
+
+
 def posts_histogram(users: DataFrame, photos: DataFrame, bins: int = 10) -> DataFrame:
     """Posts per username in ``bins`` equal-width bins."""
     return distributions.histogram_fixed(post_ranking(users, photos), "total_posts", bins)

@@ -77,6 +77,7 @@ CASES = {
     "social_commenters": "commenters",
     "social_commenter_count": "commenter_count",
     "social_follower_counts": "follower_counts",
+    "social_engagement_by_hour": "engagement_by_hour",
     "social_posts_histogram": "posts_histogram",
     "social_comments_histogram": "comments_histogram",
 }

@@ -163,3 +163,18 @@ def test_ingest_from_csv_exports(spark, scratch_dir):
     assert reasons == [("id", "invalid_value"), ("username", "null")]
     counts = [tuple(r) for r in social.ingest(raw, scratch_dir, prefix="csv_").collect()]
     assert counts == [("users", 4, 2, 2)]
+
+
+def test_engagement_hours_ignore_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist in New York; a time without zone keeps its hour.
+        at = datetime.datetime(2017, 3, 12, 2, 30)
+        lk = spark.createDataFrame([(1, 10, at), (2, 10, at)], "user_id bigint, photo_id bigint, created_at timestamp_ntz")
+        c = spark.createDataFrame([(1, "x", 1, 10, at.replace(hour=23))],
+                                  "id bigint, comment_text string, user_id bigint, photo_id bigint, created_at timestamp_ntz")
+        got = [tuple(r) for r in social.engagement_by_hour(lk, c).collect()]
+        assert got == [(2, 2, 0), (23, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
