@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 
 from cairn.plans import prices
 from cairn.streaming import price_stream
@@ -39,3 +40,20 @@ def test_stream_matches_batch_and_survives_restarts(spark, scratch_dir):
     assert sorted(after_two) == sorted(expected)
     assert sorted(after_restart) == sorted(expected)
     assert len(after_two) == 7
+
+
+def test_daily_schedule_processes_what_has_arrived(spark, scratch_dir):
+    landing, history, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/history", f"{scratch_dir}/checkpoint"
+    day = datetime.datetime(2023, 2, 1, 9, 0)
+    rows = [(i, f"u{i}", day, 200, page(f"Item {i}", f"${i}.00")) for i in range(1, 4)]
+    arrive(spark, landing, rows, "part1")
+    query = price_stream.price_history_stream(spark, f"{landing}/*", history, checkpoint, daily=True)
+    try:
+        # The first daily batch starts at once; wait for it (bounded), then stop before the next day.
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in price_stream.read_stream_history(spark, history).collect())
+    assert got == [(i, f"Item {i}", f"{i}.00", day.date()) for i in range(1, 4)]
