@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import percentage, text_to_int
 from cairn.operators.metrics import running_total
-from cairn.sources.tables import publish_table
+from cairn.sources.tables import publish_table, publish_tables
 
 DEFAULT_PLACE = "Trinidad and Tobago"
 # Aggregate locations left out of the per-country dashboard death totals.
@@ -226,9 +226,5 @@ def dashboard_refresh(deaths: DataFrame, root: str) -> DataFrame:
     Each extract is written to a new version and then switched in as a whole,
     so a reader sees either the previous extract or the new one.
     """
-    spark = deaths.sparkSession
-    counts = []
-    for name, build in DASHBOARD_EXTRACTS.items():
-        table = publish_table(build(deaths), name, root)
-        counts.append((name, table.count()))
-    return spark.createDataFrame(counts, "extract_name string, row_count bigint")
+    counts = publish_tables({name: build(deaths) for name, build in DASHBOARD_EXTRACTS.items()}, root)
+    return deaths.sparkSession.createDataFrame(list(counts.items()), "extract_name string, row_count bigint")

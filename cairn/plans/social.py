@@ -26,7 +26,7 @@ from cairn.operators.relations import counts_per_key, outer_activity
 from cairn.operators.schema import FieldSpec, conform, violations as rule_violations
 from cairn.sources.files import csv_scan
 from cairn.sources.jdbc import jdbc_sink, row_count
-from cairn.sources.tables import publish_table
+from cairn.sources.tables import publish_tables
 
 S = FieldSpec
 # Allowed raw columns of each export, with clean name, type, NOT NULL and time flags.
@@ -93,11 +93,15 @@ def ingest(raw: dict[str, DataFrame], root: str, prefix: str = "") -> DataFrame:
     tables: rows_read = rows_loaded + rows_rejected.
     """
     spark = next(iter(raw.values())).sparkSession
+    frames = {}
+    for name, df in raw.items():
+        frames[f"{prefix}{name}"] = clean(df, name)
+        frames[f"{prefix}{name}_rejected"] = violations(df, name)
+    counts = publish_tables(frames, root)
     rows = []
     for name, df in raw.items():
-        loaded = publish_table(clean(df, name), f"{prefix}{name}", root).count()
-        publish_table(violations(df, name), f"{prefix}{name}_rejected", root)
         read = df.count()
+        loaded = counts[f"{prefix}{name}"]
         rows.append((name, read, loaded, read - loaded))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +89,22 @@ def publish_table(df: DataFrame, name: str, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_tables(frames: dict[str, DataFrame], root: str, max_parallel: int = 8) -> dict[str, int]:
+    """Publish several independent tables; return the row count of each published table.
+
+    The writes are separate Spark jobs submitted side by side from a few driver
+    threads, so that a small table does not leave the rest of the cluster idle
+    while it is written. No rows pass through the driver; each table is still
+    switched in as a whole.
+    """
+    def publish_and_count(name: str) -> int:
+        return publish_table(frames[name], name, root).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        counts = dict(zip(frames, pool.map(publish_and_count, frames)))
+    return counts
+
+
 def recreate_table(spark: SparkSession, name: str, schema: str, root: str) -> DataFrame:
     """Drop table ``name`` if present and publish it again, empty, with ``schema``."""
     return publish_table(spark.createDataFrame([], schema), name, root)
