@@ -356,8 +356,3 @@ def comments_histogram(users: DataFrame, comments: DataFrame) -> DataFrame:
 def comments_density(users: DataFrame, comments: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian density of comments per commenter on a grid."""
     return distributions.kernel_density(commenters(users, comments), "number_of_comments", points)
-
-
-def read_clean(spark: SparkSession, read_raw, names: list[str]) -> dict[str, DataFrame]:
-    """Clean tables built from raw exports returned by ``read_raw(name)``."""
-    return {n: clean(read_raw(n), n) for n in names}
