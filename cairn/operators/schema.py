@@ -26,6 +26,8 @@ class FieldSpec:
     dtype: str
     not_null: bool = False
     day_first_time: bool = False
+    # Longest text accepted, in characters (None: no bound).
+    max_length: int | None = None
 
 
 def check_columns(raw: DataFrame, fields: list[FieldSpec]) -> None:
@@ -61,7 +63,7 @@ def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
 
     Reasons: 'null' for a NULL in a NOT NULL column, 'invalid_time' for a time
     that is not a valid day-first time, 'invalid_value' for text that is not a
-    value of the declared type.
+    value of the declared type, 'too_long' for text beyond ``max_length``.
     """
     out = []
     for f in fields:
@@ -69,7 +71,10 @@ def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
         missing = F.lit("null") if f.not_null else F.lit(None)
         invalid = F.lit("invalid_time") if f.day_first_time else F.lit("invalid_value")
         bad = ~is_day_first_time(raw.cast("string")) if f.day_first_time else _value(f).isNull()
-        out.append((f, F.when(raw.isNull(), missing).when(bad, invalid)))
+        reason = F.when(raw.isNull(), missing).when(bad, invalid)
+        if f.max_length is not None:
+            reason = reason.when(F.length(raw.cast("string")) > f.max_length, F.lit("too_long"))
+        out.append((f, reason))
     return out
 
 
@@ -114,3 +119,20 @@ def violations(raw: DataFrame, fields: list[FieldSpec], table_name: str) -> Data
     return (raw.filter(~valid_row(fields))
             .select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
             .select(F.lit(table_name).alias("table_name"), "v.column_name", "v.raw_value", "v.reason"))
+
+
+def enforce(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:
+    """The conformed rows, failing the job at the first raw row that breaks a rule.
+
+    For loads that must be all-or-nothing: the check runs inside the same scan
+    as the write that consumes the result, through ``raise_error``, so nothing
+    is written when any row is rejected.
+    """
+    check_columns(raw, fields)
+    reasons = [F.when(reason.isNotNull(), F.concat(F.lit(f"{f.clean}: "), reason)) for f, reason in _checks(fields)]
+    first_problem = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
+    guarded = raw.withColumn("__problem", first_problem).filter(
+        F.col("__problem").isNull()
+        | F.raise_error(F.concat(F.lit("rejected row: "), F.col("__problem"))).isNull())
+    return conform(guarded.drop("__problem"), fields)
+
