@@ -190,3 +190,16 @@ def test_length_bound_and_all_or_nothing_load(spark, scratch_dir):
     assert [r.id for r in enforce(raw.filter("id = 1"), fields).collect()] == [1]
     with pytest.raises(Exception):
         enforce(raw, fields).write.parquet(f"{scratch_dir}/people")
+
+
+def test_published_clean_tables_declare_not_null(spark, scratch_dir):
+    import glob
+    import pyarrow.parquet as pq
+    raw = {"users": spark.createDataFrame([(1, "ann", "13-04-2017 08:04", "p")],
+                                          "id bigint, name string, created_time string, account_type string"),
+           "photo_tags": spark.createDataFrame([(1, None, "x")], "photo bigint, tag_id bigint, added_by string")}
+    social.ingest(raw, scratch_dir, prefix="nn_")
+    users_file = glob.glob(f"{scratch_dir}/nn_users/*/*.parquet")[0]
+    tags_file = glob.glob(f"{scratch_dir}/nn_photo_tags/*/*.parquet")[0]
+    assert [f.nullable for f in pq.read_schema(users_file)] == [False, False, False]
+    assert [f.nullable for f in pq.read_schema(tags_file)] == [False, True]
