@@ -131,6 +131,18 @@ def truncate_to_second(c: Column | str) -> Column:
     return F.substring(_text(c), 1, 19).cast("timestamp_ntz")
 
 
+def length_without_trailing_spaces(c: Column | str) -> Column:
+    """Character count of a text, trailing spaces not counted."""
+    return F.length(F.rtrim(_col(c)))
+
+
+def stamp_date(as_of=None) -> Column:
+    """The collection date for each row: ``as_of`` when given (a date or a column), else today."""
+    if as_of is None:
+        return F.current_date()
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+
+
 def text_before_first(c: Column | str, sep: str = ",") -> Column:
     """Text before the first ``sep``; the whole text when ``sep`` is absent."""
     c = _col(c)

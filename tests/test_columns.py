@@ -95,3 +95,10 @@ def test_quick_validity_agrees_with_full_parse(spark):
     df = one_column(spark, texts)
     rows = df.select(C.is_day_first_time("v").alias("quick"), C.parse_day_first("v").isNotNull().alias("full")).collect()
     assert all(r.quick == r.full for r in rows)
+
+
+def test_length_and_stamp_date(spark):
+    df = one_column(spark, ["ab  ", "  a", None])
+    assert [r[0] for r in df.select(C.length_without_trailing_spaces("v")).collect()] == [2, 3, None]
+    row = df.limit(1).select(C.stamp_date(datetime.date(2022, 1, 2)).alias("d"), C.stamp_date().alias("today")).first()
+    assert row.d == datetime.date(2022, 1, 2) and isinstance(row.today, datetime.date)
