@@ -57,3 +57,17 @@ def test_daily_schedule_processes_what_has_arrived(spark, scratch_dir):
         query.stop()
     got = sorted(tuple(r) for r in price_stream.read_stream_history(spark, history).collect())
     assert got == [(i, f"Item {i}", f"{i}.00", day.date()) for i in range(1, 4)]
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def test_stored_snapshots_stream_to_the_batch_result(spark, data_root):
+    from cairn.plans import jobs
+    for folder in ("odd", "sf0.01"):
+        base = f"{data_root}/{folder}"
+        extracted = jobs.price_extract(spark, base)
+        assert _rows(jobs.price_history_stream(spark, base)) == _rows(
+            extracted.select("snapshot_id", "title", "price", "date"))
+        assert _rows(jobs.price_history(spark, base)) == _rows(extracted.select("title", "price", "date"))
