@@ -75,3 +75,19 @@ def test_many_bins_span_several_chunks(spark):
     assert rows.count() == bins
     assert rows.agg({"value_count": "sum"}).first()[0] == 4
     assert sorted(r.bin for r in rows.filter("value_count > 0").collect())[-1] == bins
+
+
+@pytest.mark.parametrize("query,values_query,column", [
+    ("social_posts_density", "social_post_ranking", "total_posts"),
+    ("social_comments_density", "social_commenters", "number_of_comments"),
+])
+def test_app_densities_match_brute_force(spark, data_root, query, values_query, column):
+    from cairn.plans import jobs
+    base = f"{data_root}/sf0.01"
+    a = np.asarray([r[column] for r in getattr(jobs, values_query)(spark, base).collect()], dtype=float)
+    h = a.std(ddof=1) * len(a) ** (-0.2)
+    grid = a.min() + np.arange(200) * (a.max() - a.min()) / 199
+    dens = np.exp(-((grid[:, None] - a[None, :]) / h) ** 2 / 2).sum(axis=1) / (len(a) * h * math.sqrt(2 * math.pi))
+    rows = getattr(jobs, query)(spark, base).orderBy("point").collect()
+    assert [r.x for r in rows] == pytest.approx(grid.tolist())
+    assert [r.density for r in rows] == pytest.approx(dens.tolist(), rel=1e-9, abs=1e-15)
