@@ -39,6 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     as the checkpoint folder; on a cluster the setting is required, because a
     machine-local folder would not be visible to every executor.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
