@@ -96,3 +96,12 @@ def test_csv_load_many_registers_views(spark, scratch_dir):
     frames = csv_load_many(spark, {"tags_csv": path})
     assert [tuple(r) for r in frames["tags_csv"].orderBy("id").collect()] == [(1, "sun, sea"), (2, 'say "hi"')]
     assert spark.sql("SELECT COUNT(*) FROM tags_csv").first()[0] == 2
+
+
+def test_stage_table_reads_back_written_rows(spark, scratch_dir):
+    from cairn.sources.tables import publish_tables, stage_table
+    staged = stage_table(spark.range(4).withColumn("twice", F.col("id") * 2), "staged_test", scratch_dir)
+    assert staged.inputFiles() and all("staged_test" in f for f in staged.inputFiles())
+    assert sorted(r.twice for r in staged.collect()) == [0, 2, 4, 6]
+    counts = publish_tables({"many_a": spark.range(3), "many_b": spark.range(5)}, scratch_dir)
+    assert counts == {"many_a": 3, "many_b": 5}
