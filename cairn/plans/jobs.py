@@ -8,6 +8,8 @@ under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.plans import epidemic, housing, prices, social
@@ -44,8 +46,19 @@ def _raw_exports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """The database to export to: ``spark.cairn.jdbc.url`` if set, else the embedded one."""
-    return spark.conf.get(JDBC_URL_SETTING, DEFAULT_JDBC_URL)
+    """The database to export to: ``spark.cairn.jdbc.url`` if set, else the embedded one.
+
+    The embedded database writes its log beside the job's other output rather
+    than into the working folder of the process.
+    """
+    url = spark.conf.get(JDBC_URL_SETTING, DEFAULT_JDBC_URL)
+    folder = output_root(spark).removeprefix("file:")
+    if url == DEFAULT_JDBC_URL and folder.startswith("/"):
+        system = spark.sparkContext._jvm.java.lang.System
+        if system.getProperty("derby.stream.error.file") is None:
+            os.makedirs(folder, exist_ok=True)
+            system.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return url
 
 
 # ---- Epidemic panel -------------------------------------------------------------------------
