@@ -16,6 +16,8 @@ are asked per username.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,12 +126,20 @@ def normalize_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
 
 def export_to_database(tables: dict[str, DataFrame], url: str, batch_size: int = 10_000,
                        properties: dict[str, str] | None = None) -> DataFrame:
-    """Replace each clean table in the database; one row per table with the rows it holds."""
+    """Replace each clean table in the database; one row per table with the rows it holds.
+
+    The tables are independent, so their writes run as concurrent Spark jobs
+    from a few driver threads; each table is inserted in batches and its rows
+    are then counted by the database.
+    """
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        jdbc_sink(df, url, name, batch_size=batch_size, properties=properties)
-        rows.append((name, row_count(spark, url, name, properties)))
+
+    def export(name: str) -> tuple[str, int]:
+        jdbc_sink(tables[name], url, name, batch_size=batch_size, properties=properties)
+        return name, row_count(spark, url, name, properties)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        rows = list(pool.map(export, tables))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
