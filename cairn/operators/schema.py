@@ -58,7 +58,7 @@ def _typed(fields: list[FieldSpec]) -> list[Column]:
     return [_value(f).alias(f.clean) for f in fields]
 
 
-def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
+def _rules(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
     """(field, reason) pairs where reason is NULL when the rule holds.
 
     Reasons: 'null' for a NULL in a NOT NULL column, 'invalid_time' for a time
@@ -80,7 +80,7 @@ def _checks(fields: list[FieldSpec]) -> list[tuple[FieldSpec, Column]]:
 
 def valid_row(fields: list[FieldSpec]) -> Column:
     """True when a raw row breaks no rule."""
-    checks = [reason.isNull() for _, reason in _checks(fields)]
+    checks = [reason.isNull() for _, reason in _rules(fields)]
     return reduce(lambda a, b: a & b, checks, F.lit(True))
 
 
@@ -107,7 +107,7 @@ def conform(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:
 def violations(raw: DataFrame, fields: list[FieldSpec], table_name: str) -> DataFrame:
     """One row per rejected raw row and broken rule: table_name, column_name, raw_value, reason."""
     check_columns(raw, fields)
-    checks = _checks(fields)
+    checks = _rules(fields)
     if not checks:
         return raw.sparkSession.createDataFrame([], "table_name string, column_name string, raw_value string, reason string")
     found = F.array(*[
@@ -129,7 +129,7 @@ def enforce(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:
     is written when any row is rejected.
     """
     check_columns(raw, fields)
-    reasons = [F.when(reason.isNotNull(), F.concat(F.lit(f"{f.clean}: "), reason)) for f, reason in _checks(fields)]
+    reasons = [F.when(reason.isNotNull(), F.concat(F.lit(f"{f.clean}: "), reason)) for f, reason in _rules(fields)]
     first_problem = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
     guarded = raw.withColumn("__problem", first_problem).filter(
         F.col("__problem").isNull()
