@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Identifiers per block: so many copies of one text meet in a sort partition at most.
 BLOCK = 1 << 14
+# Splitters are sampled from so many leading characters; the sort behind them compares whole texts.
+SPLITTER_CHARS = 64
 
 
 def group_copies(documents: DataFrame, *, text: str = "text", row_id: str = "doc_id", keep: str = "smallest",
@@ -35,9 +37,10 @@ def group_copies(documents: DataFrame, *, text: str = "text", row_id: str = "doc
         compared = F.coalesce(normalise(compared), F.lit(""))
     rows = documents.select(documents[row_id].cast("long").alias("doc_id"), compared.alias("body"))
     runs = (rows.withColumn("block", F.floor(F.col("doc_id") / BLOCK))
-            .repartitionByRange("body", "block")
+            .withColumn("head", F.substring("body", 1, SPLITTER_CHARS))
+            .repartitionByRange("head", "block")
             # The struct keeps the aggregation on sorted input: one run in memory, never a table of texts.
-            .groupBy("body", "block")
+            .groupBy("head", "block", "body")
             .agg(pick(F.struct("doc_id")).alias("best"), F.count("*").alias("copies"))
             .select(*_address("body"), F.col("best.doc_id").alias("best"), "copies"))
     groups = runs.groupBy("text_sha256").agg(
