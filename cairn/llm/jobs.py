@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cairn.llm import exact_dedup, line_dedup, mixing, url_filter
+from cairn.llm import exact_dedup, language_id, line_dedup, mixing, packing, personal_data, quality, url_filter
 from cairn.sources.tables import read_table
 
 
+def personal_data_found(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return personal_data.summarise(personal_data.find_personal_data(read_table(spark, base_dir, "documents")))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 1024 tokens."""
+    return packing.pack(read_table(spark, base_dir, "documents"))
+
+
+def held_out(row_id: str = "doc_id") -> Column:
+    """A fifth of all documents, by identifier, that no language model learns from."""
+    return F.coalesce(F.crc32(F.col(row_id).cast("string")) % 5 == 0, F.lit(True))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by models of the labelled ones that are not held out."""
+    documents = read_table(spark, base_dir, "documents")
+    models = language_id.fit(documents.filter(~held_out()))
+    return language_id.identify(documents, models).withColumn("held_out", held_out())
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    return quality.judge_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical texts; the row with the largest identifier stays."""
     return exact_dedup.group_copies(read_table(spark, base_dir, "documents"), keep="largest")
