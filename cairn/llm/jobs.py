@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import exact_dedup, language_id, line_dedup, mixing, packing, personal_data, quality, url_filter
+from cairn.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, personal_data, quality
+from cairn.llm import url_filter
 from cairn.sources.tables import read_table
 
 
@@ -51,6 +52,11 @@ def site_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.drop_site_lines(read_table(spark, base_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their five-word runs."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every stored page by its address."""
     return url_filter.judge_urls(read_table(spark, base_dir, "pages"))
