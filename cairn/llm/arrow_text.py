@@ -14,7 +14,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SLICE_BYTES = 4 << 20
 _BYTE_VALUES = np.random.default_rng(20240229).integers(0, 2**64, 256, np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_powers: dict[np.uint64, np.ndarray] = {}
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -40,14 +41,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[at[0]:at[-1]], at - at[0]
 
 
-def powers(count: int) -> np.ndarray:
+def powers(count: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``count`` powers of the hash base, modulo 2^64."""
-    global _powers
-    if len(_powers) < count:
-        grown = np.full(max(count, 2 * len(_powers)), _BASE, np.uint64)
+    known = _powers.get(base, np.ones(1, np.uint64))
+    if len(known) < count:
+        grown = np.full(max(count, 2 * len(known)), base, np.uint64)
         grown[0] = 1
-        _powers = np.multiply.accumulate(grown)
-    return _powers[:count]
+        known = _powers[base] = np.multiply.accumulate(grown)
+    return known[:count]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -87,7 +88,6 @@ def rolling(data: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` bytes, by its first byte."""
     if len(data) < width:
         return np.zeros(0, np.uint64)
-    power = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:-1], out=total[1:])
-    return mixed((total[width:] - total[:-width]) * power[::-1][:len(data) - width + 1])
+    np.cumsum(_BYTE_VALUES[data] * powers(len(data)), out=total[1:])
+    return mixed((total[width:] - total[:-width]) * powers(len(data) - width + 1, _INVERSE))

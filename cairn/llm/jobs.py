@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, personal_data, quality
-from cairn.llm import url_filter
+from cairn.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, passages
+from cairn.llm import personal_data, quality, url_filter
 from cairn.sources.tables import read_table
 
 
@@ -52,6 +52,12 @@ def site_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.drop_site_lines(read_table(spark, base_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes and more that occur earlier."""
+    left = passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents that share at least 80 % of their five-word runs."""
     return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
