@@ -27,8 +27,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 # One possible cut in so many tokens.
 GRID = 16
 SENTENCE_CUT, WORD_CUT = 4, 24
-PACKED_BYTES = 32 << 20
-MOST_CACHED = 1 << 20
+PACKED_BYTES = 8 << 20
+MOST_CACHED = 400_000
 
 
 class Tokens(dict):
