@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cairn.llm.staging import checkpointed
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of the links ``a, b``.
@@ -19,6 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
+        # So few partitions that a small graph isn't shuffled at all.
+        links = links.coalesce(1 + state[0] // LINKS_PER_TASK)
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         # Larger neighbours first, then the smaller ones together with the node itself.

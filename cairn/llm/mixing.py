@@ -25,6 +25,7 @@ BUCKET_BITS, LEVELS = 12, 3
 FILLS = 3
 # Tables with a row per source are broadcast up to so many sources, about 10 MB; beyond, they are shuffled.
 MOST_BROADCAST = 100_000
+FEW_SOURCES = 500
 
 
 def mix_sources(documents: DataFrame, *, text: str = "text", row_id: str = "doc_id", source: str = "source",
@@ -50,11 +51,15 @@ def mix_sources(documents: DataFrame, *, text: str = "text", row_id: str = "doc_
                           .withColumn("whole", F.when(F.col("source_size") > 0, F.least(
                               F.floor(F.col("target") / F.col("source_size")), F.lit(most_copies))).otherwise(0))
                           .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
-    beside = F.broadcast if budget.count() <= MOST_BROADCAST else (lambda per_source: per_source)
+    sources = budget.count()
+    beside = F.broadcast if sources <= MOST_BROADCAST else (lambda per_source: per_source)
+    # Histograms of few sources fit into one task, which saves shuffling them again and again.
+    gathered = (lambda rows: rows.coalesce(1)) if sources <= FEW_SOURCES else (lambda rows: rows)
     rounds = []
+    budget = gathered(budget)
     left = budget.select("origin", F.col("missing").alias("fits"), F.lit(0).cast("long").alias("start"))
     for _ in range(FILLS):
-        found = checkpointed(_threshold(sizes, left, beside))
+        found = checkpointed(_threshold(sizes, left, beside, gathered))
         rounds.append(found)
         left = found.select("origin", F.col("rest").alias("fits"), F.col("stop").alias("start"))
     bounds = reduce(lambda a, b: a.join(b, "origin"),
@@ -100,7 +105,7 @@ def _targets(totals: DataFrame, weights: tuple[float, ...], share: float, most_c
                     F.least(F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
-def _threshold(sizes: DataFrame, left: DataFrame, beside) -> DataFrame:
+def _threshold(sizes: DataFrame, left: DataFrame, beside, gathered) -> DataFrame:
     """Per source, the place at which its documents from ``start`` on, each of at most ``fits`` words, fill ``fits``.
 
     Adds ``stop``, and ``rest``: the words still missing there.
@@ -112,8 +117,8 @@ def _threshold(sizes: DataFrame, left: DataFrame, beside) -> DataFrame:
         if level:
             inside &= F.shiftright("place", shift + BUCKET_BITS) == F.shiftright("stop", shift + BUCKET_BITS)
         bucket = F.shiftright("place", shift)
-        histogram = (sizes.join(beside(bounds), "origin").filter(inside)
-                     .groupBy("origin", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
+        histogram = gathered(sizes.join(beside(bounds), "origin").filter(inside)
+                             .groupBy("origin", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
         running = Window.partitionBy("origin").orderBy("bucket")
         reached = (histogram.withColumn("upto", F.sum("words").over(running))
                    .join(bounds.select("origin", F.col("rest").alias("budget")), "origin")
