@@ -76,7 +76,7 @@ def _peak_infection(rows: DataFrame, keys: list[str], rate_name: str) -> DataFra
     return (rows.groupBy(*keys)
             .agg(F.max("total_cases").alias("highest_infection_count"),
                  F.max(percentage("total_cases", "population")).alias(rate_name))
-            .orderBy(F.col(rate_name).desc_nulls_last()))
+            .orderBy(F.col(rate_name).desc_nulls_last(), *keys))
 
 
 def peak_infection(deaths: DataFrame) -> DataFrame:

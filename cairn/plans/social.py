@@ -202,11 +202,13 @@ def _posts_per_user(users: DataFrame, photos: DataFrame) -> DataFrame:
     return per_owner.join(users.select(F.col("id").alias("user_id"), "username"), "user_id")
 
 
+def _posts_by_name(users: DataFrame, photos: DataFrame) -> DataFrame:
+    return _posts_per_user(users, photos).groupBy("username").agg(F.sum("__posts").alias("total_posts"))
+
+
 def post_ranking(users: DataFrame, photos: DataFrame) -> DataFrame:
-    """Usernames by number of photos posted, most first; namesakes merge."""
-    return (_posts_per_user(users, photos).groupBy("username")
-            .agg(F.sum("__posts").alias("total_posts"))
-            .orderBy(F.col("total_posts").desc()))
+    """Usernames by number of photos posted, most first, then by name; namesakes merge."""
+    return _posts_by_name(users, photos).orderBy(F.col("total_posts").desc(), "username")
 
 
 def total_posts(users: DataFrame, photos: DataFrame) -> DataFrame:
@@ -301,17 +303,20 @@ def extremes_share(users: DataFrame, comments: DataFrame, photos: DataFrame,
             .withColumn("bots_celebs_accounts_pct", percentage("bots_celebs_accounts", "total_users")))
 
 
-def commenters(users: DataFrame, comments: DataFrame) -> DataFrame:
-    """Users (and the unknown-user group) with at least one comment, fewest first."""
+def _comments_by_user(users: DataFrame, comments: DataFrame) -> DataFrame:
     return (_comment_groups(users, comments, ["id", "username"])
             .filter(F.col("number_of_comments") != 0)
-            .select("id", "username", "number_of_comments")
-            .orderBy("number_of_comments"))
+            .select("id", "username", "number_of_comments"))
+
+
+def commenters(users: DataFrame, comments: DataFrame) -> DataFrame:
+    """Users (and the unknown-user group) with at least one comment, fewest first, then by id."""
+    return _comments_by_user(users, comments).orderBy("number_of_comments", "id")
 
 
 def commenter_count(users: DataFrame, comments: DataFrame) -> DataFrame:
     """Number of known users who commented at least once."""
-    return commenters(users, comments).agg(F.count("username").alias("total_users_with_comments"))
+    return _comments_by_user(users, comments).agg(F.count("username").alias("total_users_with_comments"))
 
 
 def follower_counts(users: DataFrame, follows: DataFrame) -> DataFrame:
@@ -350,19 +355,19 @@ def engagement_by_hour(likes: DataFrame, comments: DataFrame) -> DataFrame:
 
 def posts_histogram(users: DataFrame, photos: DataFrame, bins: int = 10) -> DataFrame:
     """Posts per username in ``bins`` equal-width bins."""
-    return distributions.histogram_fixed(post_ranking(users, photos), "total_posts", bins)
+    return distributions.histogram_fixed(_posts_by_name(users, photos), "total_posts", bins)
 
 
 def posts_density(users: DataFrame, photos: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian density of posts per username on a grid."""
-    return distributions.kernel_density(post_ranking(users, photos), "total_posts", points)
+    return distributions.kernel_density(_posts_by_name(users, photos), "total_posts", points)
 
 
 def comments_histogram(users: DataFrame, comments: DataFrame) -> DataFrame:
     """Comments per commenter in a data-chosen number of equal-width bins."""
-    return distributions.histogram_auto(commenters(users, comments), "number_of_comments")
+    return distributions.histogram_auto(_comments_by_user(users, comments), "number_of_comments")
 
 
 def comments_density(users: DataFrame, comments: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian density of comments per commenter on a grid."""
-    return distributions.kernel_density(commenters(users, comments), "number_of_comments", points)
+    return distributions.kernel_density(_comments_by_user(users, comments), "number_of_comments", points)

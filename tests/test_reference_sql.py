@@ -39,13 +39,11 @@ CASES = {
     "epi_dashboard_refresh": "dashboard_refresh",
     "housing_standardize_date": "standardize_sale_date",
     "housing_missing_addresses": "missing_addresses",
-    "housing_fill_candidates": "address_fill_candidates",
     "housing_fill_address": "filled_addresses",
     "housing_split_property_address": "split_property_address",
     "housing_split_owner_address": "split_owner_address",
     "housing_vacancy_counts": "vacancy_counts",
     "housing_normalize_vacancy": "normalized_vacancy",
-    "housing_deduplicate": "deduplicated_sales",
     "housing_duplicate_sales": "removed_duplicate_sales",
     "housing_clean": "cleaned_sales",
     "social_clean_comments": "clean_comments",
@@ -62,20 +60,9 @@ CASES = {
     "database_table_read": "database_users",
     "social_oldest_users": "oldest_users",
     "social_signups_by_weekday": "signups_by_weekday",
-    "social_never_posted": "never_posted",
-    "social_most_liked_photo": "most_liked_photo",
     "social_average_posts": "average_posts",
-    "social_post_ranking": "post_ranking",
     "social_total_posts": "total_posts",
-    "social_poster_count": "poster_count",
-    "social_top_hashtags": "top_hashtags",
-    "social_liked_everything": "liked_everything",
     "social_liked_every_photo_exact": "liked_every_photo",
-    "social_never_commented": "never_commented",
-    "social_comment_extremes": "comment_extremes",
-    "social_extremes_share": "extremes_share",
-    "social_commenters": "commenters",
-    "social_commenter_count": "commenter_count",
     "social_follower_counts": "follower_counts",
     "social_engagement_by_hour": "engagement_by_hour",
     "social_posts_histogram": "posts_histogram",

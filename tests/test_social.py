@@ -203,3 +203,20 @@ def test_published_clean_tables_declare_not_null(spark, scratch_dir):
     tags_file = glob.glob(f"{scratch_dir}/nn_photo_tags/*/*.parquet")[0]
     assert [f.nullable for f in pq.read_schema(users_file)] == [False, False, False]
     assert [f.nullable for f in pq.read_schema(tags_file)] == [False, True]
+
+
+def test_rankings_order_ties_by_name_and_id(spark):
+    u = users(spark, [(1, "zoe"), (2, "ann"), (3, "kim"), (4, "idle")])
+    p = photos(spark, [(10, 1), (11, 2), (12, 3), (13, 3), (14, 99)])
+    assert [tuple(r) for r in social.post_ranking(u, p).collect()] == [("kim", 2), ("ann", 1), ("zoe", 1)]
+    assert social.poster_count(u, p).first()[0] == 3
+    assert [r.username for r in social.never_posted(u, p).collect()] == ["idle"]
+    c = comments(spark, [(3, 10), (1, 10), (2, 10), (2, 11)])
+    assert [tuple(r) for r in social.commenters(u, c).collect()] == [(1, "zoe", 1), (3, "kim", 1), (2, "ann", 2)]
+    assert social.commenter_count(u, c).first()[0] == 3
+
+
+def test_distributions_read_unordered_counts(spark):
+    u, p = users(spark, [(1, "zoe"), (2, "ann")]), photos(spark, [(10, 1), (11, 2)])
+    plan = social.posts_density(u, p)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort [total_posts" not in plan
