@@ -14,9 +14,11 @@ decide which text belongs to which element:
 - void elements (``br``, ``img`` ...) never contain anything;
 - tags that the standard leaves open are closed implicitly: a block element
   closes an open ``p``, a new ``li`` closes the previous one, a new ``a``
-  closes an open ``a``, and an end tag closes every element opened after its
-  match;
-- an end tag with no open element of that name is ignored.
+  closes an open ``a``, a new cell, row or section of a table closes the
+  previous one, and an end tag closes every element opened after its match;
+- an end tag with no open element of that name is ignored, and so is one of an
+  inline element while a block inside that element is open;
+- a comment also ends at ``--!>``, and ``<!-->`` is a whole one.
 
 Selectors are a compound of an optional tag name, ``#id`` and ``.class`` parts,
 joined by spaces for "inside": ``title``, ``article h1``, ``div.ad``,
@@ -41,7 +43,21 @@ CLOSES_P = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul li dd dt "
     "plaintext listing".split())
+# Elements that the end tag of an inline element does not reach beyond.
+BLOCKS = CLOSES_P | frozenset(
+    "applet body button caption head html marquee object select tbody td template tfoot th thead tr".split())
+# Elements that no end tag reaches beyond, except those of a table and its parts.
+SCOPES = frozenset("applet caption html marquee object table td template th".split())
+TABLE = frozenset({"table"})
+# Elements that end at their end tag even if a block inside them stays open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+CELLS = ("caption", "td", "th")
+ROWS = ("tr", *CELLS)
+SECTIONS = ("colgroup", "tbody", "tfoot", "thead", *ROWS)
+# What the start of each part of a table closes.
+TABLE_PARTS = {part: CELLS for part in CELLS} | {"tr": ROWS} | {part: SECTIONS for part in SECTIONS[:4]}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _SIMPLE = re.compile(r"([A-Za-z][A-Za-z0-9-]*)|#([^.#\s]+)|\.([^.#\s]+)")
 
 
@@ -97,6 +113,9 @@ class _Element:
 
 
 class _FirstMatches(HTMLParser):
+    # Newer versions of the parser would decode the entities of these elements; ``handle_data`` does.
+    RCDATA_CONTENT_ELEMENTS = ()
+
     def __init__(self, selectors: list[list[Compound]]):
         super().__init__(convert_charrefs=True)
         self.selectors = selectors
@@ -122,6 +141,11 @@ class _FirstMatches(HTMLParser):
             if el.captures:
                 self.open_captures.remove(el)
 
+    def _take_out(self, index: int) -> None:
+        el = self.stack.pop(index)
+        if el.captures:
+            self.open_captures.remove(el)
+
     def _close_if_open(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
             t = self.stack[i].tag
@@ -140,8 +164,10 @@ class _FirstMatches(HTMLParser):
         if tag in ("dd", "dt"):
             self._close_if_open("dd", frozenset({"dl"}))
             self._close_if_open("dt", frozenset({"dl"}))
+        for part in TABLE_PARTS.get(tag, ()):
+            self._close_if_open(part, TABLE)
         if tag == "a":
-            self._close_if_open("a")
+            self.handle_endtag("a")
         if tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
             self._pop_to(len(self.stack) - 1)
         if tag == "option":
@@ -172,13 +198,34 @@ class _FirstMatches(HTMLParser):
         tag = tag.lower()
         if self.raw_tag == tag:
             self.raw_tag = None
-        if tag in VOID:
+        # What follows the end of the body still belongs to it.
+        if tag in VOID or tag in ("body", "html"):
             return
+        same = HEADINGS if tag in HEADINGS else {tag}
+        if tag in TABLE_PARTS or tag in TABLE:
+            edges = TABLE
+        else:
+            edges = SCOPES if tag in BLOCKS or tag in FORMATTING else BLOCKS
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                self._pop_to(i)
+            if self.stack[i].tag in same:
+                if tag in FORMATTING and any(el.tag in BLOCKS for el in self.stack[i + 1:]):
+                    self._take_out(i)
+                else:
+                    self._pop_to(i)
+                return
+            if self.stack[i].tag in edges:
                 return
 
+    def parse_comment(self, i, report=1):
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def close(self):
+        # An element of raw text that is never closed holds the rest of the page.
+        if self.cdata_elem:
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
+        super().close()
+
     def handle_data(self, data):
         if self.raw_tag in HIDDEN_TEXT:
             return

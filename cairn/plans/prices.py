@@ -13,6 +13,8 @@ network.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,6 @@ TITLE_SELECTOR = "#productTitle"
 PRICE_SELECTOR = "span.a-price span"
 # Columns of the CSV price history, in file order.
 HISTORY_SCHEMA = "Title string, Price string, Date date"
-# Stand-in for a quoted empty field while reading CSV, so that '' and NULL stay apart.
-EMPTY_TEXT_MARK = "\u0000"
 
 
 def extract_rows(snapshots: DataFrame) -> DataFrame:
@@ -58,25 +58,25 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
     snapshots without a readable amount are left out. The first snapshot of a
     product has no previous amount.
 
-    The ordering work is split by calendar month: each (product, month) is
-    ordered on its own, and the first snapshot of a month takes the last
-    amount of the product's latest earlier month from a small per-product
-    window over month summaries. A product fetched far more often than others
-    is thereby spread over as many tasks as it has months.
+    The ordering work is split by day: each (product, day) is
+    ordered on its own, and the first snapshot of a day takes the last
+    amount of the product's latest earlier day from a small per-product
+    window over day summaries. A product fetched far more often than others
+    is thereby spread over as many tasks as it has days.
     """
     priced = (extract_rows(snapshots).dropDuplicates(["snapshot_id"])
               .filter(F.col("price_amount").isNotNull())
               .select(product_key(F.col("url")).alias("product_url"), "snapshot_id", "fetched_at", "price_amount",
-                      F.trunc(F.to_date("fetched_at"), "month").alias("__month")))
-    in_month = Window.partitionBy("product_url", "__month").orderBy("fetched_at", "snapshot_id")
-    ordered = priced.withColumn("__previous_in_month", F.lag("price_amount").over(in_month))
-    month_last = (priced.groupBy("product_url", "__month")
+                      F.to_date("fetched_at").alias("__day")))
+    in_day = Window.partitionBy("product_url", "__day").orderBy("fetched_at", "snapshot_id")
+    ordered = priced.withColumn("__previous_in_day", F.lag("price_amount").over(in_day))
+    day_last = (priced.groupBy("product_url", "__day")
                   .agg(F.max_by("price_amount", F.struct("fetched_at", "snapshot_id")).alias("__last")))
-    carried = month_last.select(
-        "product_url", "__month",
-        F.lag("__last").over(Window.partitionBy("product_url").orderBy("__month")).alias("__carried"))
-    previous = F.coalesce(F.col("__previous_in_month"), F.col("__carried"))
-    return (ordered.join(carried, on=["product_url", "__month"], how="left")
+    carried = day_last.select(
+        "product_url", "__day",
+        F.lag("__last").over(Window.partitionBy("product_url").orderBy("__day")).alias("__carried"))
+    previous = F.coalesce(F.col("__previous_in_day"), F.col("__carried"))
+    return (ordered.join(carried, on=["product_url", "__day"], how="left")
             .select("product_url", "snapshot_id", "fetched_at", "price_amount",
                     previous.alias("previous_price_amount"))
             .withColumn("price_change", F.col("price_amount") - F.col("previous_price_amount")))
@@ -84,9 +84,11 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, history_dir: str, schema: str = HISTORY_SCHEMA) -> DataFrame:
     """Every row of a CSV price history folder, with lower-case column names."""
-    raw = csv_scan(spark, history_dir, schema, emptyValue=EMPTY_TEXT_MARK)
+    # Stands in for a quoted empty field, so that '' and NULL stay apart; new each time, so no stored text equals it.
+    empty_mark = uuid.uuid4().hex
+    raw = csv_scan(spark, history_dir, schema, emptyValue=empty_mark)
     return raw.select([
-        (F.when(F.col(f.name) == F.lit(EMPTY_TEXT_MARK), F.lit("")).otherwise(F.col(f.name))
+        (F.when(F.col(f.name) == F.lit(empty_mark), F.lit("")).otherwise(F.col(f.name))
          if f.dataType.typeName() == "string" else F.col(f.name)).alias(f.name.lower())
         for f in raw.schema.fields])
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import pytest
+
 from cairn.functions.html import first_texts, parse_selector
 from cairn.plans import prices
 
@@ -110,3 +112,28 @@ def test_price_changes_carry_across_months(spark):
     got = sorted((r.snapshot_id, r.previous_price_amount) for r in prices.price_changes(snapshots(spark, rows)).collect())
     expected = [(100 + k, None if k == 0 else Decimal(f"{amounts[k - 1]}.00")) for k in range(len(amounts))]
     assert got == expected
+
+
+@pytest.mark.parametrize("page, selector, text", [
+    # Made-up pages with broken markup.
+    ('<span class="a-price"><div>q</span><span>$5</span></div></span>', "span.a-price span", "$5"),
+    ("<table><tr><td><div class=ad>x<td>y</table>", "div.ad", "x"),
+    ("<table><tr><td>a<tr><td class=ad>x<table><tr><td>in</table>y<tbody><tr><td>z</table>", "td.ad", "xiny"),
+    ("<title>unclosed", "title", "unclosed"),
+    ("<title>a &amp;amp; b</title>", "title", "a &amp; b"),
+    ("<footer>a<!-- x --!>b</footer>", "footer", "ab"),
+    ("<footer>a<!-->b</footer>", "footer", "ab"),
+    ("<footer>a<!-- never closed </footer> b", "footer", "a"),
+    ("<nav><a>one<div>two</a>three</div></nav>", "nav a", "onetwo"),
+    ("<footer>a</body></html>b", "footer", "ab"),
+])
+def test_broken_markup_reads_as_in_a_browser(page, selector, text):
+    assert first_texts(page, [parse_selector(selector)]) == [text]
+
+
+def test_history_keeps_odd_texts_apart(spark, scratch_dir):
+    day = datetime.date(2023, 1, 10)
+    rows = [("", "1", day), (None, "2", day), ("\u0000", "3", day)]
+    prices.append_history(spark.createDataFrame(rows, "title string, price string, date date"), f"{scratch_dir}/h")
+    assert sorted((r.price, r.title) for r in prices.read_history(spark, f"{scratch_dir}/h").collect()) == [
+        ("1", ""), ("2", None), ("3", "\u0000")]
