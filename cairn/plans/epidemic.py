@@ -200,12 +200,12 @@ def weekly_new_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
     """Per country and day, the average of new_cases over that day and the six before it.
 
     Repeated rows of a location and day are copies, so each day counts once.
-    Days missing from the panel are simply absent from the window. The rows
-    are partitioned by location once; the dedup and the window both reuse
-    that partitioning, so there is a single shuffle.
+    Days missing from the panel are simply absent from the window. Copies are
+    dropped before anything is shuffled by location, so a day that repeats very
+    often does not weigh on its location's window.
     """
-    by_location = deaths.filter(_countries()).select("location", "date", "new_cases").repartition("location")
-    days_seen = by_location.groupBy("location", "date").agg(F.first("new_cases").alias("new_cases"))
+    days_seen = (deaths.filter(_countries()).groupBy("location", "date")
+                 .agg(F.first("new_cases").alias("new_cases")))
     window = (Window.partitionBy("location").orderBy(F.unix_date(F.to_date("date")))
               .rangeBetween(-(days - 1), 0))
     return (days_seen.withColumn("new_cases_7day_avg", F.avg("new_cases").over(window))

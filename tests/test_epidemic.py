@@ -99,3 +99,9 @@ def test_reruns_replace_published_tables(spark, scratch_dir):
     for _ in range(2):
         epidemic.vaccinated_share(d, v, scratch_dir, "staged_rerun_test").collect()
     assert spark.table("staged_rerun_test").count() == 2
+
+
+def test_weekly_average_drops_copies_before_the_first_shuffle(spark, data_root):
+    panel = spark.read.parquet(f"{data_root}/sf0.001/deaths.parquet")
+    plan = epidemic.weekly_new_cases(panel)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.rsplit("Exchange hashpartitioning", 1)[1]
