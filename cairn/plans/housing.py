@@ -102,6 +102,16 @@ def cleaned(sales: DataFrame) -> DataFrame:
     return deduplicate(steps, SALE_FACTS_BY_DAY).drop(*UNUSED_AFTER_CLEANING)
 
 
+def sales_by_city(sales: DataFrame) -> DataFrame:
+    """Cleaned sales and their exact median price per city, spaces around its name removed.
+
+    Sales without a city form one row with a NULL city. Sales without a price
+    are counted, but have no part in the median.
+    """
+    return (cleaned(sales).groupBy(F.trim("property_split_city").alias("city"))
+            .agg(F.count("*").alias("sales_count"), F.percentile("sale_price", F.lit(0.5)).alias("median_sale_price")))
+
+
 def clean(sales: DataFrame, root: str, name: str = "property_sales_clean") -> DataFrame:
     """Clean the sales end to end and publish them as table ``name``; the input is not changed."""
     return publish_table(cleaned(sales), name, root)

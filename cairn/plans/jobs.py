@@ -8,6 +8,7 @@ under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,6 +179,10 @@ def housing_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return housing.clean(_sales(spark, base_dir), output_root(spark))
 
 
+def housing_sales_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return housing.sales_by_city(_sales(spark, base_dir))
+
+
 # ---- Photo-sharing app ----------------------------------------------------------------------
 
 def social_clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,10 +336,11 @@ def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the stored snapshots into a new history until caught up, and read it back."""
-    run = new_run_dir(spark, "price_history_stream")
+    """Stream the snapshots stored since the last run into the history of this input, and read it back."""
     # A glob names the stored table as the set of files to pick up.
     landing = f"{base_dir.rstrip('/')}/page_snapshots.parquet*"
+    # One history and checkpoint per input, so that each run goes on where the one before stopped.
+    run = f"{output_root(spark)}/price_history_stream/{hashlib.sha256(landing.encode()).hexdigest()[:16]}"
     history, checkpoint = f"{run}/history", f"{run}/checkpoint"
     price_stream.run_until_caught_up(spark, landing, history, checkpoint)
     return price_stream.read_stream_history(spark, history)

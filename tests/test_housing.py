@@ -119,3 +119,13 @@ def test_update_from_join_keeps_row_count(spark):
     source = spark.createDataFrame([("P", "b"), ("P", "a")], "k string, w string")
     got = update_from_join(target, source, ["k"], {"v": "w"}, where=F.col("v").isNull())
     assert sorted(tuple(r) for r in got.collect()) == [(1, "P", "a"), (2, "P", "kept"), (3, "Q", None)]
+
+
+def test_sales_by_city_count_all_and_take_the_exact_median(spark):
+    df = frame(spark, [sale(1, "P1", "1 A ST, X", price=100.0), sale(2, "P2", "2 A ST,X ", price=400.0),
+                       sale(3, "P3", "3 A ST, X", price=None), sale(4, "P4", "NO COMMA", price=5.0),
+                       sale(5, "P5", None, price=None), sale(6, "P6", "4 A ST,", price=None),
+                       # A copy of the first sale, which cleaning removes.
+                       sale(7, "P1", "1 A ST, X", price=100.0)])
+    got = {tuple(r) for r in housing.sales_by_city(df).collect()}
+    assert got == {("X", 3, 250.0), (None, 2, 5.0), ("", 1, None)}

@@ -70,4 +70,6 @@ def test_stored_snapshots_stream_to_the_batch_result(spark, data_root):
         extracted = jobs.price_extract(spark, base)
         assert _rows(jobs.price_history_stream(spark, base)) == _rows(
             extracted.select("snapshot_id", "title", "price", "date"))
+        # A second run goes on from the first and finds nothing new.
+        assert jobs.price_history_stream(spark, base).count() == extracted.count()
         assert _rows(jobs.price_history(spark, base)) == _rows(extracted.select("title", "price", "date"))
