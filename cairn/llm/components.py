@@ -23,13 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         # So few partitions that a small graph isn't shuffled at all.
         links = links.coalesce(1 + state[0] // LINKS_PER_TASK)
-        both = links.union(links.select("b", "a"))
+        both = _pairs(links, ("a", "b"), ("b", "a"))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         # Larger neighbours first, then the smaller ones together with the node itself.
         hung = both.filter("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("least"))
-        near = hung.join(least, "a")
-        links = checkpointed(near.select("b", "least").union(near.select("a", "least")).toDF("a", "b")
-                             .filter("a <> b").distinct())
+        links = checkpointed(_pairs(hung.join(least, "a"), ("b", "least"), ("a", "least")).filter("a <> b").distinct())
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b")).distinct())
+
+
+def _pairs(rows: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """Links ``a, b`` from each pair of columns; unlike a union, it computes ``rows`` only once."""
+    return rows.select(F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns])))
