@@ -84,10 +84,22 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    """The polynomial hash of the data before each place."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(len(data)), out=total[1:])
+    return total
+
+
 def rolling(data: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` bytes, by its first byte."""
     if len(data) < width:
         return np.zeros(0, np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data)), out=total[1:])
+    total = _sums(data)
     return mixed((total[width:] - total[:-width]) * powers(len(data) - width + 1, _INVERSE))
+
+
+def between(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash for the bytes from each ``start`` to its ``stop``; the length counts too."""
+    total = _sums(data)
+    return mixed((total[stop] - total[start]) * powers(len(data) + 1, _INVERSE)[start] + (stop - start).astype(np.uint64))

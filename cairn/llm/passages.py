@@ -3,15 +3,15 @@
 Every string of ``length`` bytes has a signature: the smallest hash among its
 shorter runs. Neighbouring strings mostly share it, so a text falls into few
 stretches of strings with one signature, and equal strings always meet under the
-same one. Only stretches whose signature occurs again travel with their bytes.
-Where they meet, a Burrows-Wheeler order of all their suffixes is built column by
+same one. Of stretches that are equal as a whole, all but the earliest repeat.
+Only different stretches that share a signature travel with their bytes. Where
+they meet, a Burrows-Wheeler order of all their suffixes is built column by
 column, one symbol of every stretch per round; suffixes next to each other in it
 are compared, and every string but the earliest of its kind is marked.
 """
 
 from __future__ import annotations
 
-
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.arrow_text import rolling, slices, utf8
+from cairn.llm.arrow_text import between, rolling, slices, utf8
 from cairn.llm.staging import checkpointed
 
 LENGTH = 100
@@ -41,7 +41,7 @@ def _extreme(choose, values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """Stretches of strings with one signature: row, first string, end, place of the run that gave it, signature.
+    """Stretches of strings with one signature: row, first string, end, signature, and a hash of all their bytes.
 
     Places count from the start of the data. ``near``: the signature's run comes
     twice in a row, so that the stretch itself may hold equal strings.
@@ -50,13 +50,13 @@ class Stretches(NamedTuple):
     row: np.ndarray
     first: np.ndarray
     stop: np.ndarray
-    run: np.ndarray
     signature: np.ndarray
+    whole: np.ndarray
     near: np.ndarray
 
 
 def find_stretches(data: np.ndarray, at: np.ndarray, length: int) -> Stretches:
-    inner = length // 2
+    inner = max(1, length // 3)
     width = length - inner + 1
     if len(data) < length:
         nothing = np.zeros(0, np.int64)
@@ -64,22 +64,22 @@ def find_stretches(data: np.ndarray, at: np.ndarray, length: int) -> Stretches:
     runs = rolling(data, inner)
     signature = _extreme(np.minimum, runs, width)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))[:len(signature)]
-    inside = np.arange(len(signature)) + length <= at[row + 1]
+    place = np.arange(len(signature))
     change = np.ones(len(signature), bool)
     change[1:] = (signature[1:] != signature[:-1]) | (row[1:] != row[:-1])
     # Text that repeats itself keeps its signature for long; such stretches are cut, so that all stay short.
-    begin = np.maximum.accumulate(np.where(change, np.arange(len(change)), 0))
-    change |= (np.arange(len(change)) - begin) % inner == 0
+    begin = np.maximum.accumulate(np.where(change, place, 0))
+    change |= (place - begin) % width == 0
     places = np.append(np.flatnonzero(change), len(signature))
-    whole = inside[places[:-1]]
-    first = places[:-1][whole]
+    inside = places[:-1] + length <= at[row[places[:-1]] + 1]
+    first = places[:-1][inside]
     # A row's last stretch ends with its last whole string.
-    stop = np.minimum(places[1:][whole], at[row[first] + 1] - length + 1)
+    stop = np.minimum(places[1:][inside], at[row[first] + 1] - length + 1)
     padded = np.concatenate([np.zeros(width - 1, np.uint64), signature, np.zeros(width - 1, np.uint64)])
-    chosen = np.flatnonzero(runs == _extreme(np.maximum, padded, width))
-    again = chosen[1:][runs[chosen[1:]] == runs[chosen[:-1]]]
-    return Stretches(row[first], first, stop, chosen[np.searchsorted(chosen, stop - 1)], signature[first],
-                     np.isin(signature[first], runs[again]))
+    chosen = runs[runs == _extreme(np.maximum, padded, width)]
+    again = np.unique(chosen[1:][chosen[1:] == chosen[:-1]])
+    return Stretches(row[first], first, stop, signature[first], between(data, first, stop + length - 1),
+                     np.isin(signature[first], again))
 
 
 def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,62 +140,70 @@ def repeated_strings(texts: list[bytes], document: np.ndarray, start: np.ndarray
     return flags
 
 
-def _sharing(texts: list[bytes], length: int) -> list[int]:
-    """The texts with a string whose hash occurs more than once; the others need not be ordered."""
-    ends = np.cumsum([len(t) for t in texts])
-    strings = rolling(np.frombuffer(b"".join(texts), np.uint8), length)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[:len(strings)]
-    whole = np.arange(len(strings)) + length <= ends[owner]
-    strings, owner = strings[whole], owner[whole]
-    order = np.argsort(strings)
-    equal = np.flatnonzero(strings[order][1:] == strings[order][:-1])
-    return np.unique(owner[order[np.concatenate([equal, equal + 1])]]).tolist()
-
-
 def _resolve(length: int):
-    """Per task: stretches, sorted by signature, to the byte ranges that repeat earlier ones."""
-    def ranges(held: pa.Table) -> Iterator[pa.RecordBatch]:
-        document, start = held["doc_id"].to_numpy(), held["start"].to_numpy()
+    """Per task: different stretches, sorted by signature and age, to the byte ranges that repeat earlier ones."""
+    def ranges(held: pa.Table, known: np.ndarray) -> tuple[list[pa.RecordBatch], np.ndarray]:
+        """The ranges, and the hashes of all strings; ``known`` has those of older stretches with the first signature."""
         texts = held["content"].to_pylist()
-        # Whole stretches that are equal need no suffixes: all but the earliest repeat.
-        order = np.lexsort((start, document))
-        seen: set[bytes] = set()
-        copies, distinct = [], []
-        for k in order.tolist():
-            (copies if texts[k] in seen else distinct).append(k)
-            seen.add(texts[k])
-        signatures = held["signature"].to_numpy()[distinct]
-        _, again, many = np.unique(signatures, return_inverse=True, return_counts=True)
-        mixed = [k for k, n in zip(distinct, many[again]) if n > 1 or held["near"][k].as_py()]
-        found = [(document[k], start[k], start[k] + len(texts[k])) for k in copies]
-        mixed = [mixed[k] for k in _sharing([texts[k] for k in mixed], length)] if mixed else []
-        if mixed:
-            flags = repeated_strings([texts[k] for k in mixed], document[mixed], start[mixed], length)
-            edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            for (k, a), (_, b) in zip(np.argwhere(edges == 1).tolist(), np.argwhere(edges == -1).tolist()):
-                found.append((document[mixed[k]], start[mixed[k]] + a, start[mixed[k]] + b - 1 + length))
-        if found:
-            yield pa.record_batch([np.array(c, np.int64) for c in zip(*found)], ["doc_id", "start", "stop"])
+        ends = np.cumsum([len(t) for t in texts])
+        begins = np.append(0, ends[:-1])
+        strings = rolling(np.frombuffer(b"".join(texts), np.uint8), length)
+        owner = np.repeat(np.arange(len(texts)), ends - begins)[:len(strings)]
+        whole = np.arange(len(strings)) + length <= ends[owner]
+        flags = np.zeros((len(texts), int((ends - begins).max()) - length + 1), bool)
+        old = np.flatnonzero(whole & np.isin(strings, known))
+        flags[owner[old], old - begins[owner[old]]] = True
+        strings, owner = strings[whole], owner[whole]
+        # Stretches without a string whose hash comes again need not be ordered.
+        order = np.argsort(strings)
+        equal = np.flatnonzero(strings[order][1:] == strings[order][:-1])
+        some = np.unique(owner[order[np.concatenate([equal, equal + 1])]])
+        if len(some):
+            document, start = (held[c].to_numpy()[some] for c in ("doc_id", "start"))
+            found = repeated_strings([texts[k] for k in some.tolist()], document, start, length)
+            flags[some, :found.shape[1]] |= found
+        edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        (row, first), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+        start = held["start"].to_numpy()[row]
+        batch = pa.record_batch([held["doc_id"].to_numpy()[row], (start + first).astype(np.int32),
+                                 (start + stop - 1 + length).astype(np.int32)], ["doc_id", "start", "stop"])
+        return [batch] * bool(len(row)), strings
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, known = None, np.zeros(0, np.uint64)
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, table]) if held is not None else table
             while held.num_rows > TOGETHER:
                 signature = held["signature"].to_numpy()
-                cuts = np.flatnonzero(np.diff(signature)) + 1
-                if not len(cuts):
-                    break
-                cut = int(cuts[max(0, np.searchsorted(cuts, TOGETHER, "right") - 1)])
-                yield from ranges(held.slice(0, cut))
+                cuts = np.flatnonzero(np.diff(signature[:TOGETHER + 1])) + 1
+                # One signature with more stretches goes on in the next part, which gets the hashes of its strings.
+                cut = int(cuts[-1]) if len(cuts) else TOGETHER
+                found, strings = ranges(held.slice(0, cut), known)
+                yield from found
+                known = known[:0] if len(cuts) else np.union1d(known, strings)
                 held = held.slice(cut)
         if held is not None and held.num_rows:
-            yield from ranges(held)
+            yield from ranges(held, known)[0]
 
     return resolve
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's sorted ranges, with those that touch or overlap made one."""
+    for batch in batches:
+        documents, starts, stops = [], [], []
+        for document, found in zip(batch.column("doc_id").to_pylist(), batch.column("ranges")):
+            values = found.values
+            start, stop = values.field("start").to_numpy(), np.maximum.accumulate(values.field("stop").to_numpy())
+            apart = np.flatnonzero(start[1:] > stop[:-1])
+            documents.append(document)
+            starts.append(start[np.append(0, apart + 1)])
+            stops.append(stop[np.append(apart, len(stop) - 1)])
+        yield pa.record_batch([pa.array(documents, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
+                               pa.array(stops, pa.list_(pa.int32()))], ["doc_id", "starts", "stops"])
+
+
 def _beside(documents: DataFrame, lists: DataFrame, size: str) -> DataFrame:
     """``documents`` with their lists, which are broadcast if they are small together."""
     lists = checkpointed(lists)
@@ -215,56 +223,60 @@ def remove_repeated_passages(documents: DataFrame, *, text: str = "text", row_id
     """
     rows = documents.select(documents[row_id].cast("long").alias("doc_id"), documents[text].alias("text"))
 
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             data, at = utf8(part.column("text"))
             found = find_stretches(data, at, length)
-            yield pa.record_batch([part.column("doc_id").take(pa.array(found.row)),
-                                   (found.first - at[found.row]).astype(np.int32), found.signature.view(np.int64),
-                                   found.near], ["doc_id", "start", "signature", "near"])
-
-    same = Window.partitionBy("signature")
-    shared = (rows.filter("doc_id is not null")
-              .mapInArrow(scan, "doc_id long, start int, signature long, near boolean")
-              .withColumn("n", F.count("*").over(same)).filter("n > 1 or near")
-              .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+            yield pa.record_batch([found.signature.view(np.int64), found.whole.view(np.int64),
+                                   part.column("doc_id").take(pa.array(found.row)),
+                                   (found.first - at[found.row]).astype(np.int32),
+                                   (found.stop - at[found.row] + length - 1).astype(np.int32), found.near],
+                                  ["signature", "whole", "doc_id", "start", "stop", "near"])
+
+    # Found twice, as they take less time to find than disk to keep; the first time, only signatures are shuffled.
+    stretches = rows.filter("doc_id is not null").mapInArrow(
+        scan, "signature long, whole long, doc_id long, start int, stop int, near boolean")
+    again = checkpointed(stretches.groupBy("signature").agg(F.count("*").alias("n"), F.max("near").alias("near"))
+                         .filter("n > 1 or near").select("signature"))
+    shared = checkpointed(stretches.join(again, "signature", "left_semi"))
+    earliest = checkpointed(shared.groupBy("signature", "whole").agg(
+        F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.max("near").alias("near")))
+    copies = (shared.join(earliest.select("signature", "whole", "first"), ["signature", "whole"])
+              .filter("doc_id <> first.doc_id or start <> first.start").select("doc_id", "start", "stop"))
+
+    mixed = (earliest.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).filter("n > 1 or near")
+             .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.stop", "signature")).alias("parts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            data, at = utf8(part.column("text"))
-            lists = part.column("starts")
-            wanted = lists.flatten().to_numpy() + np.repeat(at[:-1], lists.value_lengths().to_numpy())
-            found = find_stretches(data, at, length)
-            some = np.flatnonzero(np.isin(found.first, wanted))
-            first, stop, row = found.first[some], found.stop[some], found.row[some]
-            whole = data.tobytes()
-            content = [whole[a:b] for a, b in zip(first.tolist(), (stop + length - 1).tolist())]
-            yield pa.record_batch([part.column("doc_id").take(pa.array(row)), first - at[row],
-                                   found.signature[some].view(np.int64), found.near[some], pa.array(content, pa.binary())],
-                                  ["doc_id", "start", "signature", "near", "content"])
-
-    found = (_beside(rows, shared, "starts").filter("starts is not null")
-             .mapInArrow(cut, "doc_id long, start long, signature long, near boolean, content binary")
-             .repartition("signature").sortWithinPartitions("signature")
-             .mapInArrow(_resolve(length), "doc_id long, start long, stop long")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges")))
+            parts = part.column("parts")
+            row = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
+            start, stop, signature = parts.flatten().flatten()
+            texts = [value.encode() for value in part.column("text").to_pylist()]
+            content = [texts[k][a:b] for k, a, b in zip(row.tolist(), start.to_pylist(), stop.to_pylist())]
+            yield pa.record_batch([part.column("doc_id").take(pa.array(row)), start, signature,
+                                   pa.array(content, pa.binary())], ["doc_id", "start", "signature", "content"])
+
+    resolved = (_beside(rows, mixed, "parts").filter("parts is not null")
+                .mapInArrow(cut, "doc_id long, start int, signature long, content binary")
+                .repartition("signature").sortWithinPartitions("signature", "doc_id", "start")
+                .mapInArrow(_resolve(length), "doc_id long, start int, stop int"))
+    found = (copies.union(resolved).groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+             .mapInArrow(_joined, "doc_id long, starts array<int>, stops array<int>"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             out = []
-            for value, ranges in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist()):
-                content, kept, end, spans = (value or "").encode(), [], 0, 0
-                for start, stop in ((r["start"], r["stop"]) for r in ranges or ()):
-                    if start > end or not spans:
-                        spans += 1
-                        kept.append(content[end:start])
-                    end = max(end, stop)
-                kept = b"".join([*kept, content[end:]])
-                out.append((kept, len(content), len(content) - len(kept), spans))
+            for value, starts, stops in zip(*(part.column(c).to_pylist() for c in ("text", "starts", "stops"))):
+                content, starts, stops = (value or "").encode(), starts or [], stops or []
+                kept = b"".join(content[a:b] for a, b in zip([0, *stops], [*starts, len(content)]))
+                out.append((kept, len(content), len(content) - len(kept), len(starts)))
             kept, *counts = zip(*out)
             yield pa.record_batch([part.column("doc_id"), pa.array(kept, pa.binary()),
                                    *(np.array(c, np.int64) for c in counts)],
                                   ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return _beside(rows, found, "ranges").mapInArrow(
+    return _beside(rows, found, "starts").mapInArrow(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

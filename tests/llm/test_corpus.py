@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -222,3 +223,24 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:2]:
         kept = stage(spark, docs, f"{data_root}/odd")
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
+def test_many_stretches_of_one_signature_are_resolved_in_parts(monkeypatch):
+    monkeypatch.setattr(passages, "TOGETHER", 3)
+    pick, length = random.Random(8), 6
+    made = sorted((k // 2, 10 * (k % 2), "".join(pick.choices("ab", k=9)).encode()) for k in range(40))
+    for signatures in ([7] * 40, [k // 8 for k in range(40)]):
+        seen, expected, found = set(), set(), set()
+        for (document, start, text), signature in zip(made, signatures):
+            for k in range(len(text) - length + 1):
+                if (string := (signature, text[k:k + length])) in seen:
+                    expected |= {(document, start + i) for i in range(k, k + length)}
+                seen.add(string)
+        documents, starts, texts = zip(*made)
+        held = pa.record_batch([pa.array(documents, pa.int64()), pa.array(starts, pa.int32()),
+                                pa.array(signatures, pa.int64()), pa.array(texts, pa.binary())],
+                               ["doc_id", "start", "signature", "content"])
+        for batch in passages._resolve(length)(iter([held.slice(0, 25), held.slice(25)])):
+            for row in batch.to_pylist():
+                found |= {(row["doc_id"], i) for i in range(row["start"], row["stop"])}
+        assert found == expected
