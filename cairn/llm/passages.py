@@ -56,7 +56,7 @@ class Stretches(NamedTuple):
 
 
 def find_stretches(data: np.ndarray, at: np.ndarray, length: int) -> Stretches:
-    inner = max(1, length // 3)
+    inner = max(1, length // 4)  # shorter runs give fewer stretches, but more of them share a signature by chance
     width = length - inner + 1
     if len(data) < length:
         nothing = np.zeros(0, np.int64)
