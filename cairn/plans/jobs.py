@@ -42,10 +42,6 @@ def _clean(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [social.clean(read_table(spark, base_dir, n), n) for n in names]
 
 
-def _raw_exports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, base_dir, n) for n in SOCIAL_EXPORTS}
-
-
 def jdbc_url(spark: SparkSession) -> str:
     """The database to export to: ``spark.cairn.jdbc.url`` if set, else the embedded one.
 
@@ -214,11 +210,11 @@ def social_clean_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def social_schema_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return social.schema_violations(_raw_exports(spark, base_dir))
+    return social.schema_violations(social.read_exports(spark, base_dir))
 
 
 def social_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return social.ingest(_raw_exports(spark, base_dir), output_root(spark), prefix="app_")
+    return social.ingest(social.read_exports(spark, base_dir), output_root(spark), prefix="app_")
 
 
 def social_normalize_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,17 +18,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import format_clock, format_month_day_year, percentage, truncate_to_second, weekday_name
 from cairn.operators import distributions
 from cairn.operators.metrics import one_row_total, top_k
 from cairn.operators.relations import counts_per_key, outer_activity
-from cairn.operators.schema import FieldSpec, conform, violations as rule_violations
+from cairn.operators.schema import FieldSpec, check_columns, conform, raw_schema, valid_row
+from cairn.operators.schema import violations as rule_violations
 from cairn.sources.files import csv_scan
 from cairn.sources.jdbc import jdbc_sink, row_count
-from cairn.sources.tables import publish_tables
+from cairn.sources.tables import publish_tables, read_table, table_path
 
 S = FieldSpec
 # Allowed raw columns of each export, with clean name, type, NOT NULL and time flags.
@@ -59,11 +60,6 @@ def clean(raw: DataFrame, table: str) -> DataFrame:
     return conform(raw, EXPORTS[table])
 
 
-def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean tables for every raw export given."""
-    return {name: clean(df, name) for name, df in raw.items()}
-
-
 def violations(raw: DataFrame, table: str) -> DataFrame:
     """Rejected raw rows of one export, one row per broken rule."""
     return rule_violations(raw, EXPORTS[table], table)
@@ -78,6 +74,19 @@ def schema_violations(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def read_exports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """All raw exports, read with their declared columns and types.
+
+    The files' own columns are checked first, as Spark reads a declared column
+    that a file lacks as NULLs.
+    """
+    raw = {}
+    for name, fields in EXPORTS.items():
+        check_columns(read_table(spark, base_dir, name), fields)
+        raw[name] = spark.read.schema(raw_schema(fields)).parquet(table_path(base_dir, name))
+    return raw
+
+
 def read_exports_csv(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Raw exports from CSV files with a header line, every column read as text.
 
@@ -91,20 +100,24 @@ def ingest(raw: dict[str, DataFrame], root: str, prefix: str = "") -> DataFrame:
     """Publish the clean tables and their quarantine; one row of counts per table.
 
     A rerun publishes new versions and switches the tables to them, so the
-    tables are replaced, never appended to. Counts are taken from the written
-    tables: rows_read = rows_loaded + rows_rejected.
+    tables are replaced, never appended to. Each count is taken on its own:
+    rows read and rejected while the tables are written, rows loaded from the
+    written table. A job that loses a row therefore shows it.
     """
     spark = next(iter(raw.values())).sparkSession
-    frames = {}
+    frames, seen = {}, {}
     for name, df in raw.items():
-        frames[f"{prefix}{name}"] = clean(df, name)
-        frames[f"{prefix}{name}_rejected"] = violations(df, name)
+        fields = EXPORTS[name]
+        check_columns(df, fields)
+        read, rejected = seen[name] = Observation(), Observation()
+        declared = df.select([F.col(f"`{f.raw}`") for f in fields])
+        count = F.count(F.lit(1)).alias("n")
+        frames[f"{prefix}{name}"] = clean(declared.observe(read, count), name)
+        frames[f"{prefix}{name}_rejected"] = violations(
+            declared.filter(~valid_row(fields)).observe(rejected, count), name)
     counts = publish_tables(frames, root)
-    rows = []
-    for name, df in raw.items():
-        read = df.count()
-        loaded = counts[f"{prefix}{name}"]
-        rows.append((name, read, loaded, read - loaded))
+    rows = [(name, read.get["n"], counts[f"{prefix}{name}"], rejected.get["n"])
+            for name, (read, rejected) in seen.items()]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 

@@ -27,11 +27,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_tables(spark: SparkSession, base_dir: str, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
-    """Several tables at once, keyed by name."""
-    return {n: read_table(spark, base_dir, n) for n in names}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -220,3 +220,23 @@ def test_distributions_read_unordered_counts(spark):
     u, p = users(spark, [(1, "zoe"), (2, "ann")]), photos(spark, [(10, 1), (11, 2)])
     plan = social.posts_density(u, p)._jdf.queryExecution().optimizedPlan().toString()
     assert "Sort [total_posts" not in plan
+
+
+def test_exports_are_read_as_declared_and_a_missing_column_fails(spark, scratch_dir):
+    for name, fields in social.EXPORTS.items():
+        columns = ", ".join(f"{f.raw} {'string' if f.day_first_time else f.dtype}" for f in fields)
+        spark.createDataFrame([], f"extra int, {columns}").write.parquet(f"{scratch_dir}/{name}.parquet")
+    raw = social.read_exports(spark, scratch_dir)
+    assert raw["users"].columns == ["id", "name", "created_time"]
+    (spark.createDataFrame([(1, "01-02-2023 10:00")], "id long, created_time string")
+     .write.mode("overwrite").parquet(f"{scratch_dir}/users.parquet"))
+    with pytest.raises(ValueError, match="name"):
+        social.read_exports(spark, scratch_dir)
+
+
+def test_ingest_counts_a_row_that_breaks_two_rules_once(spark, scratch_dir):
+    users = spark.createDataFrame([(1, "ann", "01-02-2023 10:00"), (None, None, "01-02-2023 10:00"), (3, "cy", "soon")],
+                                  "id long, name string, created_time string")
+    report = social.ingest({"users": users}, scratch_dir, prefix="twice_").collect()
+    assert [tuple(r) for r in report] == [("users", 3, 1, 2)]
+    assert spark.table("twice_users_rejected").count() == 3
