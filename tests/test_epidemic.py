@@ -105,3 +105,50 @@ def test_weekly_average_drops_copies_before_the_first_shuffle(spark, data_root):
     panel = spark.read.parquet(f"{data_root}/sf0.001/deaths.parquet")
     plan = epidemic.weekly_new_cases(panel)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+# Rows in no order: a repeated day, an aggregate row, and countries without cases, people or a known population.
+PANEL = [("Asia", "B", 2, 10.0, 4.0, 1.0, "2", "1"), ("Asia", "B", 1, 10.0, 3.0, 3.0, "1", "1"),
+         ("Asia", "B", 1, 10.0, 3.0, 3.0, "1", "1"), (None, "World", 1, 100.0, 90.0, 9.0, "9", "9"),
+         ("Europe", "A", 1, 0.0, 5.0, 5.0, None, "n/a"), ("Europe", "C", 1, None, 7.0, 7.0, "", "-2"),
+         ("Europe", "World", 3, 50.0, None, None, "5", "5")]
+
+
+def test_listings_keep_every_row_in_order(spark):
+    d = deaths(spark, PANEL)
+    listed = [(r.location, r.date) for r in epidemic.deaths_listing(d).collect()]
+    assert listed == [("A", day(1)), ("B", day(1)), ("B", day(1)), ("B", day(2)), ("C", day(1)),
+                      ("World", day(1)), ("World", day(3))]
+    assert epidemic.deaths_listing(d).columns == d.columns
+    series = [tuple(r) for r in epidemic.core_series(d).collect()]
+    assert series == [("A", day(1), 5.0, 5.0, None, 0.0), ("B", day(1), 3.0, 3.0, "1", 10.0),
+                      ("B", day(1), 3.0, 3.0, "1", 10.0), ("B", day(2), 4.0, 1.0, "2", 10.0),
+                      ("C", day(1), 7.0, 7.0, "", None), ("World", day(3), None, None, "5", 50.0)]
+    v = vaccinations(spark, [("B", 2, "1"), ("A", 1, None), ("B", 1, "x")]).union(
+        spark.createDataFrame([("XW", None, "World", day(1), None, None, None, "8")], VACCINATIONS))
+    assert [(r.location, r.date, r.new_vaccinations) for r in epidemic.vaccinations_listing(v).collect()] == [
+        ("A", day(1), None), ("B", day(1), "x"), ("B", day(2), "1")]
+
+
+def test_infection_rates_have_no_value_without_people(spark):
+    d = deaths(spark, PANEL)
+    assert [tuple(r) for r in epidemic.infection_rate(d, "B").collect()] == [
+        ("B", day(1), 10.0, 3.0, 3.0 / 10.0 * 100), ("B", day(1), 10.0, 3.0, 3.0 / 10.0 * 100),
+        ("B", day(2), 10.0, 4.0, 4.0 / 10.0 * 100)]
+    assert [tuple(r) for r in epidemic.infection_rate(d, "A").collect()] == [("A", day(1), 0.0, 5.0, None)]
+    assert epidemic.infection_rate(d, "b").count() == 0
+
+
+def test_peak_infections_rank_missing_rates_last(spark):
+    d = deaths(spark, PANEL)
+    countries = [("B", 10.0, 4.0, 40.0), ("A", 0.0, 5.0, None), ("C", None, 7.0, None), ("World", 50.0, None, None)]
+    assert [tuple(r) for r in epidemic.peak_infection(d).collect()] == countries
+    assert [tuple(r) for r in epidemic.infection_by_location(d).collect()] == [("World", 100.0, 90.0, 90.0), *countries]
+    by_date = [(r.location, r.date, r.percent_population_infected) for r in epidemic.infection_by_date(d).collect()]
+    assert by_date == [("World", day(1), 90.0), ("B", day(2), 40.0), ("B", day(1), 3.0 / 10.0 * 100),
+                       ("A", day(1), None), ("C", day(1), None), ("World", day(3), None)]
+
+
+def test_daily_deaths_add_up_per_country(spark):
+    assert [tuple(r) for r in epidemic.deaths_by_location(deaths(spark, PANEL)).collect()] == [
+        ("B", 3), ("C", -2), ("A", None)]

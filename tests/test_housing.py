@@ -129,3 +129,15 @@ def test_sales_by_city_count_all_and_take_the_exact_median(spark):
                        sale(7, "P1", "1 A ST, X", price=100.0)])
     got = {tuple(r) for r in housing.sales_by_city(df).collect()}
     assert got == {("X", 3, 250.0), (None, 2, 5.0), ("", 1, None)}
+
+
+def test_sale_dates_drop_the_time_of_day(spark):
+    df = frame(spark, [sale(1, "P1", "A", datetime.datetime(2015, 3, 1, 23, 59)), sale(2, "P1", "A", None)])
+    out = housing.standardize_date(df)
+    assert out.columns == [*df.columns, "sale_date_converted"]
+    assert {r.unique_id: r.sale_date_converted for r in out.collect()} == {1: datetime.date(2015, 3, 1), 2: None}
+
+
+def test_only_null_addresses_are_missing(spark):
+    df = frame(spark, [sale(1, "P1", None), sale(2, "P1", ""), sale(3, None, " "), sale(4, None, None)])
+    assert sorted(r.unique_id for r in housing.missing_addresses(df).collect()) == [1, 4]

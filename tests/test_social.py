@@ -240,3 +240,22 @@ def test_ingest_counts_a_row_that_breaks_two_rules_once(spark, scratch_dir):
     report = social.ingest({"users": users}, scratch_dir, prefix="twice_").collect()
     assert [tuple(r) for r in report] == [("users", 3, 1, 2)]
     assert spark.table("twice_users_rejected").count() == 3
+
+
+def test_signups_by_weekday_rank_the_busiest_day_first(spark):
+    # 2 June 2016 was a Thursday; ids 1 and 8 are a week apart.
+    u = users(spark, [(1, "a"), (2, "b"), (8, "c"), (15, "c")])
+    assert [tuple(r) for r in social.signups_by_weekday(u).collect()] == [("Thursday", 3), ("Friday", 1)]
+
+
+def test_posters_are_counted_by_name(spark):
+    u = users(spark, [(1, "sam"), (2, "sam"), (3, "Sam"), (4, "kim")])
+    assert social.poster_count(u, photos(spark, [(1, 1), (2, 1), (3, 2), (4, 3), (5, 77)])).first()[0] == 2
+    assert social.poster_count(u, photos(spark, [])).first()[0] == 0
+
+
+def test_follower_counts_list_users_nobody_follows(spark):
+    u = users(spark, [(1, "a"), (2, "b"), (3, "c")])
+    follows = spark.createDataFrame([(1, 2), (3, 2), (3, 2), (1, None), (9, 1)], "follower_id bigint, followee_id bigint")
+    got = {r.id: (r.followers, r.following) for r in social.follower_counts(u, follows).collect()}
+    assert got == {1: (1, 2), 2: (3, 0), 3: (0, 2)}
