@@ -44,16 +44,6 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return (F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)).cast("double")
 
 
-def cast_decimal(c: Column | str, precision: int = 18, scale: int = 0) -> Column:
-    """Cast to a decimal with the given precision and scale."""
-    return _col(c).cast(f"decimal({precision},{scale})")
-
-
-def strip_whitespace(c: Column | str) -> Column:
-    """Remove every kind of Unicode white space (newlines included) at both ends."""
-    return F.regexp_replace(_col(c), OUTER_WHITESPACE, "")
-
-
 def drop_first_char(c: Column | str) -> Column:
     """Drop the first character, as done to strip a one-character currency sign."""
     return F.substring(_col(c), 2, 1 << 30)

@@ -1,4 +1,4 @@
-"""General cleaning operators: rename, recode, fill, update, delete and deduplicate.
+"""General cleaning operators: recode, fill and deduplicate.
 
 All of them return a new DataFrame; the input is never changed. The fill and
 deduplication operators are written as aggregations plus joins rather than as
@@ -15,17 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the listed raw columns in order, renamed; fail if a raw header is missing.
-
-    Header names must match exactly, spaces and case included.
-    """
-    missing = [raw for raw in mapping if raw not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; available {df.columns}")
-    return df.select([F.col(f"`{raw}`").alias(clean) for raw, clean in mapping.items()])
-
-
 def recode(df: DataFrame, column: str, mapping: dict[str, str]) -> DataFrame:
     """Replace the listed values of ``column``; every other value, NULL included, passes through."""
     c = F.col(column)
@@ -38,22 +27,6 @@ def recode(df: DataFrame, column: str, mapping: dict[str, str]) -> DataFrame:
     return df.withColumn(column, expr.otherwise(c))
 
 
-def update_column(df: DataFrame, column: str, expr: Column) -> DataFrame:
-    """Overwrite the values of ``column`` with ``expr``, keeping the column's type."""
-    dtype = df.schema[column].dataType
-    return df.withColumn(column, expr.cast(dtype))
-
-
-def add_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add (or replace) several computed columns at once."""
-    return df.withColumns(columns)
-
-
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Remove the rows where ``predicate`` is true; rows where it is false or NULL stay."""
-    return df.filter(~F.coalesce(predicate, F.lit(False)))
-
-
 def fill_from_group(df: DataFrame, column: str, key: str) -> DataFrame:
     """Fill NULLs of ``column`` with the smallest non-NULL value among rows of the same ``key``.
 
@@ -71,25 +44,6 @@ def fill_from_group(df: DataFrame, column: str, key: str) -> DataFrame:
     return has_value.unionByName(filled)
 
 
-def update_from_join(target: DataFrame, source: DataFrame, on: list[str], updates: dict[str, str],
-                     where: Column | None = None) -> DataFrame:
-    """Overwrite columns of ``target`` with values from matching ``source`` rows.
-
-    ``updates`` maps a target column to the source column that supplies it.
-    The source is first reduced to one row per key (the smallest value of each
-    supplying column), so the row count of ``target`` never changes; rows with
-    no match, or where ``where`` is not true, keep their values.
-    """
-    reduced = source.groupBy(*on).agg(*[F.min(src).alias(f"__new_{dst}") for dst, src in updates.items()])
-    joined = target.join(reduced, on=on, how="left")
-    applies = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    for dst in updates:
-        new = F.col(f"__new_{dst}")
-        joined = joined.withColumn(dst, F.when(applies & new.isNotNull(), new.cast(target.schema[dst].dataType))
-                                   .otherwise(F.col(dst)))
-    return joined.select(target.columns)
-
-
 def fill_candidates(df: DataFrame, column: str, key: str, row_id: str) -> DataFrame:
     """Pair every row missing ``column`` with every other row of its ``key``.
 

@@ -32,20 +32,3 @@ def outer_activity(entities: DataFrame, entity_key: str, activity: DataFrame, ac
     counts = counts_per_key(activity, activity_key, name=name).withColumnRenamed(activity_key, "__akey")
     joined = entities.join(counts, entities[entity_key] == counts["__akey"], "full")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))).drop("__akey")
-
-
-def relational_division(pairs: DataFrame, entity: str, item: str, universe: DataFrame, universe_item: str,
-                        name: str = "items_matched") -> DataFrame:
-    """Entities of ``pairs`` linked to every distinct item of ``universe``.
-
-    Pairs pointing outside the universe and repeated pairs are ignored. Returns
-    ``entity`` and the number of distinct universe items it is linked to; an
-    entity qualifies when that number equals the universe's distinct count.
-    """
-    items = universe.select(F.col(universe_item).alias(item)).distinct()
-    linked = (pairs.select(entity, item).filter(F.col(item).isNotNull()).distinct()
-              .join(items, on=item, how="left_semi")
-              .groupBy(entity).agg(F.count(F.lit(1)).alias(name)))
-    total = items.agg(F.count(F.lit(1)).alias("__total"))
-    return (linked.crossJoin(F.broadcast(total))
-            .filter(F.col(name) == F.col("__total")).drop("__total"))

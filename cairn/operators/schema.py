@@ -119,20 +119,3 @@ def violations(raw: DataFrame, fields: list[FieldSpec], table_name: str) -> Data
     return (raw.filter(~valid_row(fields))
             .select(F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
             .select(F.lit(table_name).alias("table_name"), "v.column_name", "v.raw_value", "v.reason"))
-
-
-def enforce(raw: DataFrame, fields: list[FieldSpec]) -> DataFrame:
-    """The conformed rows, failing the job at the first raw row that breaks a rule.
-
-    For loads that must be all-or-nothing: the check runs inside the same scan
-    as the write that consumes the result, through ``raise_error``, so nothing
-    is written when any row is rejected.
-    """
-    check_columns(raw, fields)
-    reasons = [F.when(reason.isNotNull(), F.concat(F.lit(f"{f.clean}: "), reason)) for f, reason in _rules(fields)]
-    first_problem = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
-    guarded = raw.withColumn("__problem", first_problem).filter(
-        F.col("__problem").isNull()
-        | F.raise_error(F.concat(F.lit("rejected row: "), F.col("__problem"))).isNull())
-    return conform(guarded.drop("__problem"), fields)
-

@@ -79,11 +79,6 @@ def test_price_amount_and_currency_sign(spark):
                    (None, None), ("", None)]
 
 
-def test_strip_whitespace_removes_unicode_space(spark):
-    df = one_column(spark, ["\n\t  Item &  1  \n", "none", ""])
-    assert [r[0] for r in df.select(C.strip_whitespace("v")).collect()] == ["Item &  1", "none", ""]
-
-
 def test_quick_validity_agrees_with_full_parse(spark):
     import random
     rng = random.Random(11)

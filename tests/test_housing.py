@@ -112,15 +112,6 @@ def test_deduplicate_properties(spark, rows):
     assert kept.count() == len(groups)
 
 
-def test_update_from_join_keeps_row_count(spark):
-    from pyspark.sql import functions as F
-    from cairn.operators.cleaning import update_from_join
-    target = spark.createDataFrame([(1, "P", None), (2, "P", "kept"), (3, "Q", None)], "id bigint, k string, v string")
-    source = spark.createDataFrame([("P", "b"), ("P", "a")], "k string, w string")
-    got = update_from_join(target, source, ["k"], {"v": "w"}, where=F.col("v").isNull())
-    assert sorted(tuple(r) for r in got.collect()) == [(1, "P", "a"), (2, "P", "kept"), (3, "Q", None)]
-
-
 def test_sales_by_city_count_all_and_take_the_exact_median(spark):
     df = frame(spark, [sale(1, "P1", "1 A ST, X", price=100.0), sale(2, "P2", "2 A ST,X ", price=400.0),
                        sale(3, "P3", "3 A ST, X", price=None), sale(4, "P4", "NO COMMA", price=5.0),

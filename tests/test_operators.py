@@ -2,20 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
-from cairn.operators import cleaning
 from cairn.operators.extraction import html_text_by_id
-from cairn.operators.relations import outer_activity, relational_division
-
-
-def test_relational_division_needs_every_item(spark):
-    pairs = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 10), (2, 99), (3, 10), (3, 11), (3, None)],
-                                  "who bigint, item bigint")
-    universe = spark.createDataFrame([(10,), (11,), (11,)], "item_id bigint")
-    got = sorted(tuple(r) for r in relational_division(pairs, "who", "item", universe, "item_id").collect())
-    assert got == [(1, 2), (3, 2)]
+from cairn.operators.relations import outer_activity
 
 
 def test_outer_activity_keeps_unknown_keys(spark):
@@ -26,24 +14,6 @@ def test_outer_activity_keeps_unknown_keys(spark):
     assert got == [(1, "a", 2), (2, "b", 0), (None, None, 1)]
 
 
-def test_select_rename_is_exact_about_headers(spark):
-    df = spark.createDataFrame([(1, "x", "drop")], "`User  id` bigint, `name ` string, extra string")
-    out = cleaning.select_rename(df, {"User  id": "user_id", "name ": "username"})
-    assert out.columns == ["user_id", "username"]
-    with pytest.raises(ValueError):
-        cleaning.select_rename(df, {"user id": "user_id"})
-
-
-def test_update_add_and_delete(spark):
-    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
-    updated = cleaning.update_column(df, "id", F.col("id") * 10.7)
-    assert updated.schema["id"].dataType.simpleString() == "int"
-    added = cleaning.add_columns(df, {"w": F.upper("v"), "k": F.lit(1)})
-    assert added.columns == ["id", "v", "w", "k"]
-    kept = cleaning.delete_where(df, F.col("v") == "a")
-    assert sorted(r.id for r in kept.collect()) == [2, 3]
-
-
 def test_text_by_id(spark):
     # Made-up pages.
     pages = spark.createDataFrame([(1, "<p id='x'> one <b>two</b></p>"), (2, None), (3, "<p id='y'>no</p>")],

@@ -180,16 +180,13 @@ def test_engagement_hours_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_length_bound_and_all_or_nothing_load(spark, scratch_dir):
-    from cairn.operators.schema import FieldSpec, conform, enforce, violations
+def test_text_beyond_its_length_bound_is_rejected(spark):
+    from cairn.operators.schema import FieldSpec, conform, violations
     fields = [FieldSpec("id", "id", "bigint", True), FieldSpec("name", "username", "string", True, max_length=5)]
     # Made-up raw rows: one name is longer than the bound.
     raw = spark.createDataFrame([(1, "ann"), (2, "bartholomew")], "id bigint, name string")
     assert [r.id for r in conform(raw, fields).collect()] == [1]
     assert [(r.column_name, r.reason) for r in violations(raw, fields, "people").collect()] == [("username", "too_long")]
-    assert [r.id for r in enforce(raw.filter("id = 1"), fields).collect()] == [1]
-    with pytest.raises(Exception):
-        enforce(raw, fields).write.parquet(f"{scratch_dir}/people")
 
 
 def test_published_clean_tables_declare_not_null(spark, scratch_dir):
