@@ -8,7 +8,6 @@ blocks the pages that no rule fits.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
