@@ -2,8 +2,8 @@
 
 Rules decide the addresses that they fit. Those decisions then label the tree:
 each host's paths are generalised into templates, with a wildcard for every
-segment that varies, and a template whose labelled pages were mostly blocked
-blocks the pages that no rule fits.
+segment that varies, and a template with enough labelled pages, most of them
+blocked, blocks its pages that no rule fits.
 """
 
 from __future__ import annotations
@@ -31,15 +31,18 @@ RULES = (Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("
 
 def judge_urls(pages: DataFrame, *, url: str = "url", row_id: str = "page_id", rules: tuple[Rule, ...] = RULES,
                literal_share: float = 0.02, prior_pages: float = 20.0, alike: float = 2.0,
-               reject_purity: float = 0.8) -> DataFrame:
+               least_labelled: int = 10, reject_purity: float = 0.8) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, template, purity``.
 
     A path segment stays literal in its host's templates if it has no digit and
     at least ``literal_share`` of the host's pages have it in that position. A
     template whose blocked share is within ``alike`` standard errors of the
-    templates of the same shape on that host is merged with them. ``purity`` is
-    the blocked share among pages that a rule fits, smoothed with ``prior_pages``
-    pages of the host's share, itself smoothed with the overall share; pages
+    templates of the same shape on that host is merged with them, if it and the
+    others have ``least_labelled`` pages each that a rule fits. ``purity`` is
+    the blocked share among such pages, smoothed with ``prior_pages`` pages of the
+    host's share, itself smoothed with the overall share. Smoothing never raises
+    it: rules that only block say nothing about a host's other pages. A template
+    with fewer than ``least_labelled`` such pages of its own has no purity. Pages
     without a rule are blocked from ``reject_purity`` on. A null address, or one
     without ``://``, has an empty host and path and fits no rule.
     """
@@ -53,7 +56,7 @@ def judge_urls(pages: DataFrame, *, url: str = "url", row_id: str = "page_id", r
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     shape = F.concat_ws("/", F.transform(segments, lambda s: F.lit("*")))
     templated = _templates(ruled, segments, literal_share).withColumn("shape", shape)
-    purity = _purity(templated, prior_pages, alike)
+    purity = _purity(templated, prior_pages, alike, least_labelled)
     overall = F.lit(0.0)
     return (templated.join(purity, ["host", "template", "shape"], "left")
             .select("page_id", "host", "path", "rule",
@@ -89,8 +92,8 @@ def _templates(ruled: DataFrame, segments: Column, literal_share: float) -> Data
             .drop("literals"))
 
 
-def _purity(templated: DataFrame, prior_pages: float, alike: float) -> DataFrame:
-    """``purity`` per host and template, from the pages that a rule fits."""
+def _purity(templated: DataFrame, prior_pages: float, alike: float, least_labelled: int) -> DataFrame:
+    """``purity`` per host and template with enough pages that a rule fits."""
     labelled = F.col("ruled").isNotNull().cast("long")
     blocked = F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("long")
     leaves = templated.groupBy("host", "shape", "template").agg(
@@ -101,12 +104,12 @@ def _purity(templated: DataFrame, prior_pages: float, alike: float) -> DataFrame
     overall = hosts.agg(F.coalesce(F.sum("host_bad") / F.sum("host_n"), F.lit(0.0)).alias("overall"))
     branch_rate = F.col("branch_bad") / F.greatest("branch_n", F.lit(1))
     leaf_rate = F.col("bad") / F.greatest("n", F.lit(1))
-    # A leaf without labels tells nothing against its branch, so it is always merged.
-    merged = (F.col("n") == 0) | (F.abs(leaf_rate - branch_rate) <= alike * F.sqrt(
+    merged = (F.col("branch_n") - F.col("n") >= least_labelled) & (F.abs(leaf_rate - branch_rate) <= alike * F.sqrt(
         F.greatest(branch_rate * (1 - branch_rate), F.lit(1e-9)) / F.greatest("n", F.lit(1))))
     host_rate = (F.col("host_bad") + prior_pages * F.col("overall")) / (F.col("host_n") + prior_pages)
-    return (leaves.join(branches, ["host", "shape"]).join(hosts, "host").join(F.broadcast(overall))
-            .withColumn("n", F.when(merged, F.col("branch_n")).otherwise(F.col("n")))
-            .withColumn("bad", F.when(merged, F.col("branch_bad")).otherwise(F.col("bad")))
-            .select("host", "template", "shape",
-                    ((F.col("bad") + prior_pages * host_rate) / (F.col("n") + prior_pages)).alias("purity")))
+    smoothed = (F.col("bad") + prior_pages * host_rate) / (F.col("n") + prior_pages)
+    return (leaves.filter(F.col("n") >= F.lit(max(least_labelled, 1))).join(branches, ["host", "shape"]).join(hosts, "host").join(F.broadcast(overall))
+            .withColumn("merged", merged)
+            .withColumn("n", F.when(F.col("merged"), F.col("branch_n")).otherwise(F.col("n")))
+            .withColumn("bad", F.when(F.col("merged"), F.col("branch_bad")).otherwise(F.col("bad")))
+            .select("host", "template", "shape", F.least(smoothed, F.col("bad") / F.col("n")).alias("purity")))

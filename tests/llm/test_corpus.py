@@ -207,6 +207,16 @@ def test_url_rules_and_templates(spark):
                     3: ("", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("c.org", "", None, "allow")}
 
 
+def test_only_labelled_templates_block_pages_without_a_rule(spark):
+    urls = [f"x://b.net/{part}/{k}" for part in ("es", "fr", "en", "en/news") for k in range(40)]
+    urls += [f"x://c.net/{k}" for k in range(40)]
+    rules = (*url_filter.RULES, url_filter.Rule("block", "c.net", "/1"))
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules)
+    verdicts = {(r.host, r.template, r.rule is None, r.verdict) for r in found.collect()}
+    assert verdicts == {("b.net", "es/*", False, "block"), ("b.net", "fr/*", False, "block"), ("b.net", "en/*", True, "allow"),
+                        ("b.net", "en/news/*", True, "allow"), ("c.net", "*", False, "block"), ("c.net", "*", True, "block")}
+
+
 def test_quality_statistics_and_verdict(spark, documents, empty, data_root):
     run = "a b c d e f g h "
     rows = spark.createDataFrame([(1, run * 2 + "# x"), (2, "l m\nl m\n\n"), (3, None)], "doc_id long, text string")
