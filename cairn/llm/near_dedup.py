@@ -5,7 +5,8 @@ may be similar into clusters; a pair right at the limit is missed with a chance
 below 1e-10. Inside a cluster the overlap is counted exactly over inverted lists:
 short lists are merged, long ones only probed for documents that can still reach
 the required overlap. A large cluster is searched in blocks that share its
-smallest document; what is not linked to that one is searched in every block.
+smallest document. Where that leaves documents apart that have a key in common,
+the documents of that key are searched, in pairs of blocks if they are many.
 """
 
 from __future__ import annotations
@@ -118,6 +119,30 @@ def _search(documents: DataFrame, members: DataFrame, width: int, percent: int)
     return (documents.join(members, "doc_id").groupBy("cluster", "block").applyInPandas(solve, "a long, b long"))
 
 
+def _by_shared_key(keyed: DataFrame, wide: DataFrame, found: DataFrame) -> DataFrame:
+    """Members to search among the documents of ``wide``: those of each key that more than one component has.
+
+    Each pair of a key's blocks is searched together, so no search holds more than two.
+    """
+    parts = checkpointed(wide.join(found, wide["doc_id"] == found["node"], "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("part")))
+    held = keyed.join(parts, "doc_id").select("doc_id", "key", "part")
+    # Similar documents share many keys; keys with the same documents are searched once.
+    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"same{k}") for k in range(2)]
+    keys = checkpointed(held.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"),
+                                                F.max("part").alias("high"), *same)
+                        .filter("low < high").groupBy("n", "same0", "same1").agg(F.min("key").alias("key"))
+                        .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    own, other = F.col("own"), F.col("other")
+    low = F.least(own, other)
+    return (held.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .filter((F.col("blocks") == 1) | (own != other))
+            # The lower block asks, which covers the pairs inside it; the last block is never the lower one.
+            .select("doc_id", F.col("key").alias("cluster"), (low * F.col("blocks") + F.greatest(own, other)).alias("block"),
+                    ((own <= other) | (low == F.col("blocks") - 2)).alias("asking")))
+
+
 def near_duplicates(documents: DataFrame, *, text: str = "text", row_id: str = "doc_id", width: int = WIDTH,
                     percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
@@ -155,13 +180,8 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", row_id: str = "
 
     wide = placed.filter("blocks > 1")
     if not wide.isEmpty():
-        found = connected_components(links)
-        apart = (wide.join(found, wide["doc_id"] == found["node"], "left")
-                 .filter(F.coalesce("component", "doc_id") != F.col("cluster")).select("doc_id", "cluster", "blocks"))
-        asked = apart.select("doc_id", "cluster", everywhere, F.lit(True).alias("asking"))
-        told = wide.select("doc_id", "cluster", "block", F.lit(False).alias("asking"))
-        again = (asked.union(told).groupBy("doc_id", "cluster", "block").agg(F.max("asking").alias("asking")))
-        links = links.union(_search(rows, again, width, percent))
+        apart = _by_shared_key(keyed, wide, connected_components(links))
+        links = links.union(_search(rows, apart, width, percent))
 
     copies = linkable.join(classes, same_set).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     components = connected_components(links.union(copies))

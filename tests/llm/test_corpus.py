@@ -103,6 +103,25 @@ def test_large_clusters_are_searched_in_blocks(spark, monkeypatch):
     assert [found[k].component_id for k in range(30)] == component
 
 
+def test_loosely_similar_texts_are_searched_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    search, largest = near_dedup._search, []
+
+    def watched(documents, members, *options):
+        largest.append(members.groupBy("cluster", "block").count().agg({"count": "max"}).first()[0])
+        return search(documents, members, *options)
+
+    monkeypatch.setattr(near_dedup, "_search", watched)
+    base, rows = invented(21, 200).split(" "), []
+    for key in range(150):
+        start = key * 37 % 160
+        rows.append((key, " ".join(base[:start] + invented(100 + key, 40).split(" ") + base[start + 40:]), None, None, 0))
+    rows += [(200 + key, rows[key][1] + " more", None, None, 0) for key in range(0, 150, 5)]
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)))
+    assert {k: r.component_id for k, r in found.items()} == {r[0]: r[0] % 200 for r in rows}
+    assert len(largest) == 2 and max(largest) <= 4 * 16
+
+
 def test_repeated_passages_match_a_walk_over_all_strings(documents, empty, texts):
     found, seen = by_id(passages.remove_repeated_passages(documents)), set()
     for key in sorted(texts):
