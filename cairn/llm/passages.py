@@ -7,7 +7,8 @@ same one. Of stretches that are equal as a whole, all but the earliest repeat.
 Only different stretches that share a signature travel with their bytes. Where
 they meet, a Burrows-Wheeler order of all their suffixes is built column by
 column, one symbol of every stretch per round; suffixes next to each other in it
-are compared, and every string but the earliest of its kind is marked.
+are compared, and every string but the earliest of its kind is marked. Where too
+many stretches share a signature for one task, their strings are spread by hash.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from cairn.llm.arrow_text import between, rolling, slices, utf8
 from cairn.llm.staging import checkpointed
 
 LENGTH = 100
-# Stretches whose suffixes are ordered together.
+# Stretches whose suffixes are ordered together; signatures with more have their strings spread.
 TOGETHER = 4_000
 # Lists of places are broadcast up to so many of them, about 100 MB; beyond, texts are shuffled to them.
 MOST_BROADCAST = 4_000_000
@@ -189,6 +190,37 @@ def _resolve(length: int):
     return resolve
 
 
+def _strings(length: int):
+    """From stretches to the hashes and places of all their strings."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            texts = batch.column("content").to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            ends = np.cumsum(sizes)
+            strings = rolling(np.frombuffer(b"".join(texts), np.uint8), length)
+            owner = np.repeat(np.arange(len(texts)), sizes)[:len(strings)]
+            whole = np.flatnonzero(np.arange(len(strings)) + length <= ends[owner])
+            owner = owner[whole]
+            start = batch.column("start").to_numpy()[owner] + whole - (ends - sizes)[owner]
+            yield pa.record_batch([batch.column("signature").take(pa.array(owner)), strings[whole].view(np.int64),
+                                   batch.column("doc_id").take(pa.array(owner)), start.astype(np.int32)],
+                                  ["signature", "string", "doc_id", "start"])
+
+    return spell
+
+
+def _repeats(strings: DataFrame, length: int) -> DataFrame:
+    """The byte range of every string but the earliest of its kind."""
+    kind = ["signature", "string"]
+    first = checkpointed(strings.groupBy(*kind).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+                         .filter("n > 1").select(*kind, "first"))
+    return (strings.join(F.broadcast(first) if first.count() <= MOST_BROADCAST else first, kind)
+            .filter("doc_id <> first.doc_id or start <> first.start")
+            .select("doc_id", "start", (F.col("start") + length).cast("int").alias("stop")))
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's sorted ranges, with those that touch or overlap made one."""
     for batch in batches:
@@ -238,15 +270,22 @@ def remove_repeated_passages(documents: DataFrame, *, text: str = "text", row_id
     stretches = rows.filter("doc_id is not null").mapInArrow(
         scan, "signature long, whole long, doc_id long, start int, stop int, near boolean")
     again = checkpointed(stretches.groupBy("signature").agg(F.count("*").alias("n"), F.max("near").alias("near"))
-                         .filter("n > 1 or near").select("signature"))
-    shared = checkpointed(stretches.join(again, "signature", "left_semi"))
+                         .filter("n > 1 or near").select("signature", (F.col("n") > TOGETHER).alias("crowded")))
+    shared = checkpointed(stretches.join(again.select("signature"), "signature", "left_semi"))
     earliest = checkpointed(shared.groupBy("signature", "whole").agg(
         F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.max("near").alias("near")))
     copies = (shared.join(earliest.select("signature", "whole", "first"), ["signature", "whole"])
               .filter("doc_id <> first.doc_id or start <> first.start").select("doc_id", "start", "stop"))
 
-    mixed = (earliest.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).filter("n > 1 or near")
-             .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.stop", "signature")).alias("parts")))
+    def listed(some: DataFrame) -> DataFrame:
+        return some.groupBy("first.doc_id").agg(
+            F.collect_list(F.struct("first.start", "first.stop", "signature")).alias("parts"))
+
+    # At most one in TOGETHER stretches has a crowded signature of its own, so their list is short.
+    crowded = again.filter("crowded").select("signature")
+    crowds = not crowded.isEmpty()
+    few = earliest.join(F.broadcast(crowded), "signature", "left_anti") if crowds else earliest
+    mixed = few.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).filter("n > 1 or near")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -258,10 +297,16 @@ def remove_repeated_passages(documents: DataFrame, *, text: str = "text", row_id
             yield pa.record_batch([part.column("doc_id").take(pa.array(row)), start, signature,
                                    pa.array(content, pa.binary())], ["doc_id", "start", "signature", "content"])
 
-    resolved = (_beside(rows, mixed, "parts").filter("parts is not null")
-                .mapInArrow(cut, "doc_id long, start int, signature long, content binary")
-                .repartition("signature").sortWithinPartitions("signature", "doc_id", "start")
+    def contents(some: DataFrame) -> DataFrame:
+        return (_beside(rows, listed(some), "parts").filter("parts is not null")
+                .mapInArrow(cut, "doc_id long, start int, signature long, content binary"))
+
+    resolved = (contents(mixed).repartition("signature").sortWithinPartitions("signature", "doc_id", "start")
                 .mapInArrow(_resolve(length), "doc_id long, start int, stop int"))
+    if crowds:
+        strings = contents(earliest.join(F.broadcast(crowded), "signature", "left_semi")).mapInArrow(
+            _strings(length), "signature long, string long, doc_id long, start int")
+        resolved = resolved.union(_repeats(strings, length))
     found = (copies.union(resolved).groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
              .mapInArrow(_joined, "doc_id long, starts array<int>, stops array<int>"))

@@ -122,8 +122,8 @@ def test_loosely_similar_texts_are_searched_in_small_groups(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) <= 4 * 16
 
 
-def test_repeated_passages_match_a_walk_over_all_strings(documents, empty, texts):
-    found, seen = by_id(passages.remove_repeated_passages(documents)), set()
+def assert_matches_a_walk(found, texts):
+    seen = set()
     for key in sorted(texts):
         content = (texts[key] or "").encode()
         gone = np.zeros(len(content), bool)
@@ -133,9 +133,36 @@ def test_repeated_passages_match_a_walk_over_all_strings(documents, empty, texts
         kept = bytes(b for b, g in zip(content, gone) if not g)
         spans = int((np.diff(np.concatenate([[0], gone])) == 1).sum())
         assert tuple(found[key]) == (key, kept, len(content), int(gone.sum()), spans)
+
+
+def test_repeated_passages_match_a_walk_over_all_strings(documents, empty, texts):
+    assert_matches_a_walk(by_id(passages.remove_repeated_passages(documents)), texts)
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_strings_of_a_common_signature_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TOGETHER", 3)
+    resolve = passages._resolve
+
+    def watched(length):
+        inner = resolve(length)
+
+        def checked(batches):
+            held = list(batches)
+            signatures = [s for batch in held for s in batch.column("signature").to_pylist()]
+            assert all(signatures.count(s) <= 3 for s in signatures)
+            yield from inner(iter(held))
+
+        return checked
+
+    monkeypatch.setattr(passages, "_resolve", watched)
+    shared = invented(31, 30)
+    texts = {k: invented(40 + k, 20) + shared[k:] + invented(60 + k, 20) for k in range(12)}
+    texts |= {20: shared * 2, 21: invented(80, 40), 22: invented(80, 40)[5:] + "é"}
+    rows = [(k, t, None, None, 0) for k, t in texts.items()]
+    assert_matches_a_walk(by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA))), texts)
+
+
 def test_suffix_order():
     texts = [b"banana", b"ananas", b"", b"nab"]
     owner, begin = passages.suffix_order(texts)
