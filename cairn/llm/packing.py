@@ -24,7 +24,7 @@ from cairn.llm.arrow_text import slices
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
-# One possible cut in so many tokens.
+# Inside sentences, one possible cut in so many tokens.
 GRID = 16
 SENTENCE_CUT, WORD_CUT = 4, 24
 PACKED_BYTES = 8 << 20
@@ -83,23 +83,18 @@ _tokens: dict[int, Tokens] = {}
 def cut_windows(ends_sentence: np.ndarray, document_ends: np.ndarray, size: int) -> list[int]:
     """Where to cut a stretch of tokens into windows of at most ``size``: the ends of the windows.
 
-    Least sum of padding up to ``size`` and cutting costs over one candidate in
-    each block of ``GRID`` tokens: its last document end, else its last sentence
-    end, else its last token.
+    Least sum of padding up to ``size`` and cutting costs over all document ends,
+    all sentence ends, and every ``GRID``-th token.
     """
     total = len(ends_sentence)
     grid = max(1, min(GRID, size // 2))
-    rank = np.zeros(-(-total // grid) * grid, np.int64)
-    rank[:total] = 1 + ends_sentence
-    rank[document_ends - 1] = 3
-    blocks = rank.reshape(-1, grid)
-    last = grid - 1 - blocks[:, ::-1].argmax(axis=1)
-    kind = blocks.max(axis=1)
-    places = (np.arange(len(blocks)) * grid + last + 1).tolist()
-    costs = np.array([0, WORD_CUT, SENTENCE_CUT, 0])[kind].tolist()
-    if places[-1] < total:
-        places.append(total)
-        costs.append(0)
+    kind = 1 + ends_sentence.astype(np.int64)
+    kind[document_ends - 1] = 3
+    offered = kind > 1
+    offered[grid - 1::grid] = True
+    offered[-1] = True
+    places = (np.flatnonzero(offered) + 1).tolist()
+    costs = np.array([0, WORD_CUT, SENTENCE_CUT, 0])[kind[offered]].tolist()
     came_from = [0] * len(places)
     queue = deque([(0, 0, -1)])  # cost of the best cuts up to a place, plus the place; the place; its number
     for number, place in enumerate(places):

@@ -214,6 +214,19 @@ def test_cuts_are_in_order_and_short_enough(size):
     assert cuts[-1] == 500 and max(np.diff([0, *cuts])) <= size and min(np.diff([0, *cuts])) > 0
 
 
+def test_cuts_cost_least():
+    pick, size, total = np.random.default_rng(5), 64, 1500
+    sentence = pick.random(total) < 0.08
+    ends = np.append(np.flatnonzero(pick.random(total - 1) < 0.02) + 1, total)
+    costs = {k: packing.WORD_CUT for k in range(packing.GRID, total, packing.GRID)}
+    costs |= dict.fromkeys((np.flatnonzero(sentence) + 1).tolist(), packing.SENTENCE_CUT) | dict.fromkeys(ends.tolist(), 0)
+    least = {0: 0}
+    for place in sorted(costs):
+        least[place] = costs[place] + min(v + size - place + k for k, v in least.items() if place - k <= size)
+    cuts = packing.cut_windows(sentence, ends, size)
+    assert sum(costs[k] for k in cuts) + len(cuts) * size - total == least[total]
+
+
 def test_languages_on_held_out_documents(spark, data_root, empty):
     stored = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     models = language_id.fit(stored.filter("crc32(cast(doc_id as string)) % 5 <> 0"))
