@@ -53,10 +53,10 @@ def mix_sources(documents: DataFrame, *, text: str = "text", row_id: str = "doc_
                           .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
     sources = budget.count()
     beside = F.broadcast if sources <= MOST_BROADCAST else (lambda per_source: per_source)
-    # Histograms of few sources fit into one task, which saves shuffling them again and again.
-    gathered = (lambda rows: rows.coalesce(1)) if sources <= FEW_SOURCES else (lambda rows: rows)
+    # Histograms of few sources fit into one task, which saves shuffling them again and again. They are summed before.
+    gathered = (lambda rows: rows.repartition(1)) if sources <= FEW_SOURCES else (lambda rows: rows)
     rounds = []
-    budget = gathered(budget)
+    budget = budget.coalesce(1) if sources <= FEW_SOURCES else budget
     left = budget.select("origin", F.col("missing").alias("fits"), F.lit(0).cast("long").alias("start"))
     for _ in range(FILLS):
         found = checkpointed(_threshold(sizes, left, beside, gathered))

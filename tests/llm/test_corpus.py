@@ -250,6 +250,19 @@ def test_mix_reaches_its_targets(spark, documents, empty):
     assert mixing.mix_sources(documents).count() == documents.count() and mixing.mix_sources(empty).count() == 0
 
 
+def test_histograms_are_summed_before_they_go_to_one_task(documents, monkeypatch):
+    plans, keep = [], mixing.checkpointed
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(mixing, "checkpointed", watched)
+    mixing.mix_sources(documents)
+    summed = r"Exchange SinglePartition, REPARTITION_BY_NUM[^\n]*\n[ :+-]*HashAggregate\(keys=\[origin[^\n]*bucket"
+    assert sum(bool(re.search(summed, plan)) for plan in plans) == mixing.FILLS
+
+
 def test_site_lines(spark, empty):
     rows = [(k, f"Menu\n{invented(k, 9)}\n\nend {k}", None, "big", 0) for k in range(40)] + [(99, None, None, None, 0)]
     found = by_id(line_dedup.drop_site_lines(spark.createDataFrame(rows, SCHEMA)))
