@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 
 def drop_site_lines(documents: DataFrame, *, text: str = "text", row_id: str = "doc_id", site: str = "source",
-                    max_share: float = 0.05, min_pages: int = 10) -> DataFrame:
+                    max_share: float = 0.05, prior_pages: float = 40.0) -> DataFrame:
     """Each document without the lines that more than ``max_share`` of its site's pages contain.
 
     Lines end at ``\\n`` and are compared without outer white space; blank lines
-    stay. A line must also be on ``min_pages`` pages, so that small sites keep
-    their lines. A null text has no lines and stays null; rows with a null site
+    stay. The share is smoothed with ``prior_pages`` pages that lack the line, so
+    that a small site loses what is on all of its pages, but not what one or two
+    of them have. A null text has no lines and stays null; rows with a null site
     form a site of their own. Returns ``doc_id, text, n_lines, n_dropped``.
 
     A site's list of boilerplate holds at most as many lines as its average page
@@ -23,9 +24,9 @@ def drop_site_lines(documents: DataFrame, *, text: str = "text", row_id: str = "
     lines = F.split("text", "\n")
     shared = (rows.select("site", F.explode(F.array_distinct(F.transform(lines, _fingerprint))).alias("line"))
               .filter("line is not null").groupBy("site", "line").agg(F.count("*").alias("pages"))
-              .filter(F.col("pages") >= min_pages))
+              .filter(F.col("pages") > max_share * prior_pages))
     totals = rows.groupBy("site").agg(F.count("*").alias("site_pages"))
-    boilerplate = (shared.join(totals, "site").filter(F.col("pages") > max_share * F.col("site_pages"))
+    boilerplate = (shared.join(totals, "site").filter(F.col("pages") > max_share * (F.col("site_pages") + prior_pages))
                    .groupBy("site").agg(F.collect_set("line").alias("boilerplate")))
     kept = F.filter(lines, lambda line: ~F.coalesce(
         F.array_contains("boilerplate", _fingerprint(line)), F.lit(False)))

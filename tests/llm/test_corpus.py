@@ -270,6 +270,12 @@ def test_site_lines(spark, empty):
     assert found[99].text is None and line_dedup.drop_site_lines(empty).count() == 0
 
 
+def test_small_sites_lose_lines_of_all_their_pages(spark):
+    rows = [(k, f"Menu\n{invented(k, 9)}", None, "small", 0) for k in range(4)] + [(9, "Menu\nText", None, "single", 0)]
+    found = by_id(line_dedup.drop_site_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert {k: r.text for k, r in found.items()} == {k: invented(k, 9) for k in range(4)} | {9: "Menu\nText"}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://Www.Example.com/en/1?q", "http://a.example.com/en/2#x", "x://b.net/es/9", "//no", None, "http://c.org"]
     found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
