@@ -212,6 +212,32 @@ def weekly_new_cases(deaths: DataFrame, days: int = 7) -> DataFrame:
             .orderBy("location", "date"))
 
 
+def monthly_report(deaths: DataFrame, vaccinations: DataFrame,
+                   excluded: tuple[str, ...] = DASHBOARD_EXCLUDED) -> DataFrame:
+    """Cases, deaths and vaccinations per country and month, with their rates in the population.
+
+    Repeated rows of a location and day are copies, so each panel is reduced to
+    one row per day before they are put side by side. A sum or peak of nothing
+    but NULLs stays NULL, and so does a rate without a population.
+    """
+    keys = ["location", "date"]
+    cases = (deaths.filter(_countries() & ~F.col("location").isin(*excluded)).groupBy(*keys)
+             .agg(F.first("population").alias("population"), F.first("new_cases").alias("new_cases"),
+                  F.first(text_to_int("new_deaths")).alias("new_deaths")))
+    doses = vaccinations.groupBy(*keys).agg(
+        F.first(text_to_int("new_vaccinations")).alias("new_vaccinations"),
+        F.first(text_to_int("people_vaccinated")).alias("people_vaccinated"))
+    months = (cases.join(doses, keys, "left")
+              .groupBy("location", F.trunc(F.to_date("date"), "month").alias("month"))
+              .agg(F.max("population").alias("population"),
+                   *[F.sum(c).alias(c) for c in ("new_cases", "new_deaths", "new_vaccinations")],
+                   F.max("people_vaccinated").alias("people_vaccinated")))
+    return months.withColumns({
+        "cases_per_million": percentage("new_cases", "population") * 10_000,
+        "deaths_per_million": percentage("new_deaths", "population") * 10_000,
+        "vaccinated_pct": percentage("people_vaccinated", "population")})
+
+
 DASHBOARD_EXTRACTS = {
     "dash_global_totals": global_totals,
     "dash_deaths_by_location": deaths_by_location,

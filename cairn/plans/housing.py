@@ -14,7 +14,9 @@ share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import part_from_right, text_after_first, text_before_first
@@ -112,6 +114,62 @@ def sales_by_city(sales: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("sales_count"), F.percentile("sale_price", F.lit(0.5)).alias("median_sale_price")))
 
 
+def _repeat_sales(sales: DataFrame) -> DataFrame:
+    """``earlier, later, pairs, growth``: successive sales of a parcel in different quarters, summed.
+
+    ``growth`` is the sum of the logarithms of later price over earlier price.
+    Only a quarter's first and last sale of a parcel have a neighbour in another
+    quarter, so a parcel is reduced to one row per quarter before it is ordered.
+    """
+    priced = (sales.select("unique_id", "parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")
+              .transform(standardize_date).transform(fill_address))
+    kept = (priced.groupBy(*SALE_FACTS_BY_DAY).agg(F.min("unique_id").alias("unique_id"))
+            .filter((F.col("sale_price") > 0) & (F.col("sale_price") < float("inf")) & F.col("parcel_id").isNotNull()))
+    sale = F.struct("sale_date_converted", "unique_id", F.log("sale_price").alias("log_price"))
+    quarters = (kept.groupBy("parcel_id", F.to_date(F.date_trunc("quarter", "sale_date_converted")).alias("later"))
+                .agg(F.min(sale)["log_price"].alias("first"), F.max(sale)["log_price"].alias("last")))
+    by_time = Window.partitionBy("parcel_id").orderBy("later")
+    return (quarters.withColumns({"earlier": F.lag("later").over(by_time),
+                                  "growth": F.col("first") - F.lag("last").over(by_time)})
+            .filter("earlier is not null").groupBy("earlier", "later")
+            .agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth")))
+
+
+def _index_of_quarters(links: pd.DataFrame) -> pd.DataFrame:
+    """The index of each quarter from the summed pairs between quarters.
+
+    Solves the normal equations of the least-squares fit for the quarters that
+    pairs connect with the earliest one; the others have no index.
+    """
+    quarters, ends = np.unique(links[["earlier", "later"]].to_numpy(), return_inverse=True)
+    earlier, later = ends.reshape(-1, 2).T
+    pairs, growth = links["pairs"].to_numpy(float), links["growth"].to_numpy(float)
+    weights, sums = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
+    np.add.at(weights, (np.r_[earlier, later], np.r_[later, earlier]), np.r_[pairs, pairs])
+    np.add.at(sums, np.r_[later, earlier], np.r_[growth, -growth])
+    linked = np.arange(len(quarters)) == 0
+    while (grown := linked | (weights[linked] > 0).any(axis=0)).sum() > linked.sum():
+        linked = grown
+    solved = np.flatnonzero(linked)[1:]
+    level = np.full(len(quarters), np.nan)
+    level[0] = 0.0
+    degrees = np.diag(weights.sum(axis=1))
+    level[solved] = np.linalg.solve((degrees - weights)[np.ix_(solved, solved)], sums[solved])
+    index = [None if np.isnan(b) else 100 * float(np.exp(b)) for b in level]
+    return pd.DataFrame({"quarter_start": quarters, "pair_count": weights.sum(axis=1).astype("int64"),
+                         "price_index": pd.Series(index, dtype="object")})
+
+
+def price_index(sales: DataFrame) -> DataFrame:
+    """Repeat-sales price index per quarter: the earliest has 100, one without a link to it NULL.
+
+    Uses cleaned sales with a price above 0. The fit sees one row per pair of
+    quarters, whatever the number of sales, so one task can solve it.
+    """
+    return _repeat_sales(sales).groupBy().applyInPandas(
+        _index_of_quarters, "quarter_start date, pair_count bigint, price_index double")
+
+
 def clean(sales: DataFrame, root: str, name: str = "property_sales_clean") -> DataFrame:
     """Clean the sales end to end and publish them as table ``name``; the input is not changed."""
     return publish_table(cleaned(sales), name, root)

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import epidemic, housing, prices, social
+from cairn.plans import audience, epidemic, housing, prices, social
 from cairn.sources.jdbc import jdbc_source
 from cairn.sources.tables import new_run_dir, output_root, read_table
 from cairn.streaming import price_stream
@@ -109,6 +109,10 @@ def epi_weekly_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return epidemic.weekly_new_cases(_deaths(spark, base_dir))
 
 
+def epi_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.monthly_report(_deaths(spark, base_dir), _vaccinations(spark, base_dir))
+
+
 def dash_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return epidemic.global_totals(_deaths(spark, base_dir))
 
@@ -179,6 +183,10 @@ def housing_sales_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return housing.sales_by_city(_sales(spark, base_dir))
 
 
+def housing_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return housing.price_index(_sales(spark, base_dir))
+
+
 # ---- Photo-sharing app ----------------------------------------------------------------------
 
 def social_clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,6 +313,23 @@ def social_engagement_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return social.engagement_by_hour(*_clean(spark, base_dir, "likes", "comments"))
 
 
+def social_user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    profiles = audience.user_profiles(*_clean(spark, base_dir, "users", "photos", "likes", "comments", "follows"))
+    return audience.publish_profiles(profiles, output_root(spark))
+
+
+def social_follow_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.follow_suggestions(*_clean(spark, base_dir, "users", "follows"))
+
+
+def social_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.cohort_retention(*_clean(spark, base_dir, "users", "photos", "likes", "comments", "follows"))
+
+
+def social_hashtag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.hashtag_engagement(*_clean(spark, base_dir, "photo_tags", "tags", "photos", "likes", "comments"))
+
+
 def social_posts_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return social.posts_histogram(*_clean(spark, base_dir, "users", "photos"))
 

@@ -152,3 +152,16 @@ def test_peak_infections_rank_missing_rates_last(spark):
 def test_daily_deaths_add_up_per_country(spark):
     assert [tuple(r) for r in epidemic.deaths_by_location(deaths(spark, PANEL)).collect()] == [
         ("B", 3), ("C", -2), ("A", None)]
+
+
+def test_monthly_report_counts_days_once_and_keeps_missing_values(spark):
+    # Day 40 is in February. B has no population, and no vaccinations at all.
+    d = deaths(spark, [("Asia", "A", 1, 1000.0, 1.0, 5.0, "1", "2")] * 2 + [("Asia", "A", 2, 2000.0, 1.0, None, "1", "n/a"),
+                       ("Asia", "A", 40, 2000.0, 1.0, None, "1", None), ("Asia", "B", 1, None, 1.0, 4.0, "1", "1"),
+                       ("Asia", "World", 1, 9.0, 1.0, 1.0, "1", "1"), (None, "Asia", 1, 9.0, 1.0, 1.0, "1", "1")])
+    v = vaccinations(spark, [("A", 1, "7"), ("A", 1, "7"), ("A", 40, "x")])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in epidemic.monthly_report(d, v).collect()}
+    january, february = datetime.date(2021, 1, 1), datetime.date(2021, 2, 1)
+    assert got == {("A", january): (2000.0, 5.0, 2, 7, None, 2500.0, 1000.0, None),
+                   ("A", february): (2000.0, None, None, None, None, None, None, None),
+                   ("B", january): (None, 4.0, 1, None, None, None, None, None)}

@@ -6,7 +6,12 @@ Every sale, owner and address below is invented for the tests.
 from __future__ import annotations
 
 import datetime
+import itertools
+import math
+import random
+from collections import defaultdict
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 
 from cairn.plans import housing
@@ -132,3 +137,36 @@ def test_sale_dates_drop_the_time_of_day(spark):
 def test_only_null_addresses_are_missing(spark):
     df = frame(spark, [sale(1, "P1", None), sale(2, "P1", ""), sale(3, None, " "), sale(4, None, None)])
     assert sorted(r.unique_id for r in housing.missing_addresses(df).collect()) == [1, 4]
+
+
+def test_price_index_matches_a_direct_least_squares_fit(spark):
+    pick = random.Random(11)
+    when = [datetime.datetime(2013 + q // 4, 1 + 3 * (q % 4), 2) for q in range(10)]
+    rows = [sale(n, f"P{pick.randrange(25)}", f"ADDRESS {n}, X", when[pick.randrange(6)] + datetime.timedelta(pick.randrange(80)),
+                 pick.uniform(50, 500), f"R{n}") for n in range(120)]
+    # Two later quarters are linked with each other only, and odd prices never count.
+    rows += [sale(500, "Q", "Q, X", when[7], 100.0), sale(501, "Q", "Q, X", when[8], 150.0), sale(502, "Q", "Q, X", when[9], 0.0),
+             sale(503, "Q", "Q, X", when[9], None), sale(504, "Q", "Q, X", when[9], float("nan"), "R2"),
+             sale(505, "Q", "Q, X", when[9], float("inf"))]
+    quarter = lambda d: datetime.date(d.year, 3 * ((d.month - 1) // 3) + 1, 1)
+    parcels = defaultdict(list)
+    for row in rows:
+        if row[5] and 0 < row[5] < float("inf"):
+            parcels[row[1]].append((row[4], row[0], row[5]))
+    pairs = [(quarter(a[0]), quarter(b[0]), math.log(b[2] / a[2]))
+             for sales in parcels.values() for a, b in itertools.pairwise(sorted(sales)) if quarter(a[0]) != quarter(b[0])]
+    quarters = sorted({q for a, b, _ in pairs for q in (a, b)})
+    linked = quarters[:-2]
+    used = [p for p in pairs if p[0] in linked]
+    design = np.zeros((len(used), len(linked)))
+    for i, (a, b, _) in enumerate(used):
+        design[i, linked.index(a)], design[i, linked.index(b)] = -1, 1
+    level = np.linalg.lstsq(design[:, 1:], np.array([p[2] for p in used]), rcond=None)[0]
+    got = [tuple(r) for r in housing.price_index(frame(spark, rows)).orderBy("quarter_start").collect()]
+    assert [r[:2] for r in got] == [(q, sum(q in p[:2] for p in pairs)) for q in quarters]
+    assert np.allclose([r[2] for r in got[:-2]], 100 * np.exp(np.r_[0, level]))
+    assert [r[2] for r in got[-2:]] == [None, None]
+
+
+def test_price_index_without_pairs_is_empty(spark):
+    assert housing.price_index(frame(spark, [sale(1, "P", "A"), sale(2, "Q", "A")])).count() == 0

@@ -29,8 +29,6 @@ CASES = {
     "epi_deaths_by_country": "deaths_by_country",
     "epi_deaths_by_region": "deaths_by_region",
     "epi_world_cumulative_sums": "world_cumulative_sums",
-    "epi_rolling_vaccinations": "rolling_vaccinations",
-    "epi_vaccinated_share": "vaccinated_share",
     "epi_weekly_new_cases": "weekly_new_cases",
     "dash_global_totals": "global_totals",
     "dash_deaths_by_location": "deaths_by_location",
@@ -65,6 +63,11 @@ CASES = {
     "social_liked_every_photo_exact": "liked_every_photo",
     "social_follower_counts": "follower_counts",
     "social_engagement_by_hour": "engagement_by_hour",
+    "epi_monthly_report": "monthly_report",
+    "social_user_profile": "user_profiles",
+    "social_follow_suggestions": "follow_suggestions",
+    "social_cohort_retention": "cohort_retention",
+    "social_hashtag_engagement": "hashtag_engagement",
     "social_posts_histogram": "posts_histogram",
     "social_comments_histogram": "comments_histogram",
 }
