@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, passages
+from cairn.llm import exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, passages
 from cairn.llm import personal_data, quality, url_filter
 from cairn.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every stored page by its address."""
     return url_filter.judge_urls(read_table(spark, base_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, base_dir, "documents"))
