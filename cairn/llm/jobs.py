@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing, passages
-from cairn.llm import personal_data, quality, url_filter
+from cairn.llm import collocations, exact_dedup, language_id, license_scan, line_dedup, mixing, near_dedup, packing
+from cairn.llm import passages, personal_data, quality, url_filter
 from cairn.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return license_scan.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most conspicuously."""
+    return collocations.frequent_phrases(read_table(spark, base_dir, "documents"))
