@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -50,14 +51,13 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", lang: str = "l
     rows = documents.select(F.coalesce(documents[lang], F.lit(UNKNOWN)).alias("lang"), documents[text].alias("text"))
     read = staged(rows.mapInArrow(_stretches, "lang string, codes binary, words array<string>, counts array<long>")
                   .withColumn("stretch", F.monotonically_increasing_id()), "stretches")
-    worded = read.select("stretch", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "entry")).select(
-        "stretch", "lang", "code", "entry.words", "entry.counts").withColumnRenamed("words", "word")
-    totals = checkpointed(worded.groupBy("lang").agg(F.sum("counts").alias("n")))
+    totals = checkpointed(read.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c))
+                                                   .alias("n")).filter("n > 0"))
     bits = max(0, int(totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // MERGED).bit_length()
-    numbers = _numbered(worded.groupBy("lang", "word").agg(F.sum("counts").alias("f")).filter(F.col("f") >= least))
-
-    known = worded.join(numbers, ["lang", "word"]).groupBy("stretch").agg(
-        F.collect_list(F.struct("code", "number")).alias("known"))
+    words = staged(_numbered(read, bits, least), "frequent-words")
+    numbers = words.filter("stretch is null").select("lang", "word", "number", "f")
+    known = words.filter("stretch is not null").groupBy("stretch").agg(
+        F.collect_list(F.struct("codes", "numbers")).alias("known"))
     numbered = staged(read.select("stretch", "codes").join(known, "stretch").mapInArrow(
         _with_numbers, "stretch long, numbers binary"), "numbered-words")
     pairs = staged(_merged(numbered.withColumn("pairs", F.lit(None).cast("array<long>")), bits, least), "word-pairs")
@@ -90,13 +90,50 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        pa.array([counts], pa.list_(pa.int64()))], ["lang", "codes", "words", "counts"])
 
 
-def _numbered(words: DataFrame) -> DataFrame:
-    """``words`` with a ``number`` from 1 on, close enough to gapless to fit 32 bits."""
-    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.monotonically_increasing_id()  # the partition above 33 bits, the row below
-    return staged(words.repartition(parts, "lang", "word").withColumn("place", place).select(
-        "lang", "word", "f", (F.expr(f"(place & {2**33 - 1}) * {parts} + shiftright(place, 33) + 1")).alias("number")),
-        "frequent-words")
+def _numbered(stretches: DataFrame, bits: int, least: int) -> DataFrame:
+    """Numbers, from 1 on, for the words with at least ``least`` places in their language.
+
+    Each word comes once as ``lang, word, number, f``, and for each stretch come
+    lists of the ``codes`` and ``numbers`` of the words that it has.
+    """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stretch, lang, words, counts in zip(*batch.columns):
+                hashes = pd.util.hash_array(words.values.to_numpy(zero_copy_only=False), categorize=False)
+                block = (hashes & np.uint64(2**bits - 1)).view(np.int64)
+                order = np.argsort(block, kind="stable")
+                found, starts = np.unique(block[order], return_index=True)
+                offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
+                lists = [words.values.take(pa.array(order)), pa.array(order + 1), counts.values.take(pa.array(order))]
+                yield pa.record_batch([found, np.full(len(found), stretch.as_py()), pa.array([lang.as_py()] * len(found), pa.string()),
+                                       *[pa.ListArray.from_arrays(offsets, each) for each in lists]],
+                                      ["block", "stretch", "lang", "words", "codes", "counts"])
+
+    def number(held: pa.Table) -> pa.Table:
+        held = held.combine_chunks()
+        sizes = pc.list_value_length(held["words"]).to_numpy()
+        word, lang = (column.combine_chunks().dictionary_encode() for column in (
+            pc.list_flatten(held["words"]), held["lang"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))))
+        keys = lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy()
+        distinct, place = np.unique(keys, return_inverse=True)
+        f = np.zeros(len(distinct), np.int64)
+        np.add.at(f, place, pc.list_flatten(held["counts"]).to_numpy())
+        often = f >= least
+        numbers = np.cumsum(often) << bits | held["block"][0].as_py()
+        own = often[place]
+        offsets = pa.array(np.append(0, np.cumsum(own))[np.append(0, np.cumsum(sizes))].astype(np.int32))
+        listed = pa.table({"stretch": held["stretch"],
+                           "codes": pa.ListArray.from_arrays(offsets, pa.array(pc.list_flatten(held["codes"]).to_numpy()[own])),
+                           "numbers": pa.ListArray.from_arrays(offsets, pa.array(numbers[place][own]))})
+        of_lang, of_word = np.divmod(distinct[often], len(word.dictionary))
+        named = pa.table({"lang": lang.dictionary.take(pa.array(of_lang)), "word": word.dictionary.take(pa.array(of_word)),
+                          "number": numbers[often], "f": f[often]})
+        return pa.concat_tables([listed, named], promote_options="default")
+
+    return (stretches.select("stretch", "lang", "words", "counts").mapInArrow(
+        blocks, "block long, stretch long, lang string, words array<string>, codes array<long>, counts array<long>")
+        .groupBy("block").applyInArrow(number, "stretch long, codes array<long>, numbers array<long>, "
+                                               "lang string, word string, number long, f long"))
 
 
 def _with_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +142,7 @@ def _with_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for stretch, codes, known in zip(*batch.columns):
             codes = np.frombuffer(codes.as_buffer(), np.int32)
             number = np.zeros(int(codes.max()) + 1, np.uint32)
-            number[known.values.field("code").to_numpy() + 1] = known.values.field("number").to_numpy()
+            number[known.values.field("codes").flatten().to_numpy()] = known.values.field("numbers").flatten().to_numpy()
             numbers = number[codes]
             numbers = numbers[(numbers > 0) | (np.append(0, numbers[:-1]) > 0)]
             yield pa.record_batch([pa.array([stretch.as_py()]), pa.array([numbers.tobytes()])], ["stretch", "numbers"])
