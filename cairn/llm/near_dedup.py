@@ -6,7 +6,7 @@ below 1e-10. Inside a cluster the overlap is counted exactly over inverted lists
 short lists are merged, long ones only probed for documents that can still reach
 the required overlap. A large cluster is searched in blocks that share its
 smallest document. Where that leaves documents apart that have a key in common,
-the documents of that key are searched, in pairs of blocks if they are many.
+they are searched again, in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from cairn.llm.staging import checkpointed, staged
 
 WIDTH, PERCENT = 5, 80
 KEYS, KEY_HASHES = 60, 5
-BLOCK = 512
+# Word runs that are searched together; a larger cluster is split.
+BLOCK = 1 << 20
 # Tables of identifiers are broadcast up to so many rows, about 100 MB; beyond, they are shuffled.
 MOST_BROADCAST = 4_000_000
 
@@ -119,28 +120,23 @@ def _search(documents: DataFrame, members: DataFrame, width: int, percent: int)
     return (documents.join(members, "doc_id").groupBy("cluster", "block").applyInPandas(solve, "a long, b long"))
 
 
-def _by_shared_key(keyed: DataFrame, wide: DataFrame, found: DataFrame) -> DataFrame:
-    """Members to search among the documents of ``wide``: those of each key that more than one component has.
+def _across_blocks(keyed: DataFrame, wide: DataFrame, found: DataFrame) -> DataFrame:
+    """Members to search in pairs of blocks: documents that have a key in common but are still in different components.
 
-    Each pair of a key's blocks is searched together, so no search holds more than two.
+    However many keys lead there, a document meets each other block once.
     """
     parts = checkpointed(wide.join(found, wide["doc_id"] == found["node"], "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    held = keyed.join(parts, "doc_id").select("doc_id", "key", "part")
-    # Similar documents share many keys; keys with the same documents are searched once.
-    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"same{k}") for k in range(2)]
-    keys = checkpointed(held.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"),
-                                                F.max("part").alias("high"), *same)
-                        .filter("low < high").groupBy("n", "same0", "same1").agg(F.min("key").alias("key"))
-                        .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    own, other = F.col("own"), F.col("other")
-    low = F.least(own, other)
-    return (held.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .filter((F.col("blocks") == 1) | (own != other))
-            # The lower block asks, which covers the pairs inside it; the last block is never the lower one.
-            .select("doc_id", F.col("key").alias("cluster"), (low * F.col("blocks") + F.greatest(own, other)).alias("block"),
-                    ((own <= other) | (low == F.col("blocks") - 2)).alias("asking")))
+        wide["*"], F.coalesce("component", "doc_id").alias("part")))
+    held = keyed.select("doc_id", "key").join(parts, "doc_id")
+    keys = (held.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.collect_set("block").alias("reached"))
+            .filter((F.col("low") < F.col("high")) & (F.size("reached") > 1)).select("key", "reached"))
+    others = F.array_distinct(F.flatten(F.collect_set("reached")))
+    own, other = F.col("block"), F.col("other")
+    return (held.join(keys, "key").groupBy("doc_id", "cluster", "blocks", "block").agg(others.alias("others"))
+            .withColumn("other", F.explode("others")).filter(own != other)
+            # The lower block asks; the pairs inside a block are known.
+            .select("doc_id", "cluster", (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("block"),
+                    (own < other).alias("asking")))
 
 
 def near_duplicates(documents: DataFrame, *, text: str = "text", row_id: str = "doc_id", width: int = WIDTH,
@@ -168,7 +164,8 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", row_id: str = "
                .filter("n > 1"))
     # The place is joined too, so that both sides are shuffled for the join and a huge key can be split.
     clusters = connected_components(keyed.join(centres, ["key", "place"]).select(F.col("doc_id").alias("a"), "b"))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    clusters = clusters.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     placed = checkpointed(clusters.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks",
         F.pmod(F.xxhash64("node"), "blocks").alias("block")))
@@ -180,7 +177,7 @@ def near_duplicates(documents: DataFrame, *, text: str = "text", row_id: str = "
 
     wide = placed.filter("blocks > 1")
     if not wide.isEmpty():
-        apart = _by_shared_key(keyed, wide, connected_components(links))
+        apart = _across_blocks(keyed, wide, connected_components(links))
         links = links.union(_search(rows, apart, width, percent))
 
     copies = linkable.join(classes, same_set).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))

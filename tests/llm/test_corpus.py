@@ -84,7 +84,7 @@ def test_near_copies_match_all_pairs(documents, empty, texts):
 
 
 def test_large_clusters_are_searched_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK", 800)
     base = invented(11, 200).split(" ")
     rows = []
     for key in range(30):
@@ -103,23 +103,40 @@ def test_large_clusters_are_searched_in_blocks(spark, monkeypatch):
     assert [found[k].component_id for k in range(30)] == component
 
 
-def test_loosely_similar_texts_are_searched_in_small_groups(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 16)
-    search, largest = near_dedup._search, []
+@pytest.fixture()
+def searched(monkeypatch) -> list[tuple[int, int]]:
+    """Copies of texts, and those in the largest group, of each search for near copies."""
+    search, sizes = near_dedup._search, []
 
     def watched(documents, members, *options):
-        largest.append(members.groupBy("cluster", "block").count().agg({"count": "max"}).first()[0])
+        groups = [row["count"] for row in members.groupBy("cluster", "block").count().collect()]
+        sizes.append((sum(groups), max(groups, default=0)))
         return search(documents, members, *options)
 
     monkeypatch.setattr(near_dedup, "_search", watched)
-    base, rows = invented(21, 200).split(" "), []
-    for key in range(150):
-        start = key * 37 % 160
-        rows.append((key, " ".join(base[:start] + invented(100 + key, 40).split(" ") + base[start + 40:]), None, None, 0))
+    return sizes
+
+
+def loosely_similar(count: int) -> list[tuple]:
+    base = invented(21, 200).split(" ")
+    starts = [key * 37 % 160 for key in range(count)]
+    return [(key, " ".join(base[:start] + invented(100 + key, 40).split(" ") + base[start + 40:]), None, None, 0)
+            for key, start in enumerate(starts)]
+
+
+def test_loosely_similar_texts_are_searched_in_small_groups(spark, monkeypatch, searched):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3200)
+    rows = loosely_similar(150)
     rows += [(200 + key, rows[key][1] + " more", None, None, 0) for key in range(0, 150, 5)]
     found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)))
     assert {k: r.component_id for k, r in found.items()} == {r[0]: r[0] % 200 for r in rows}
-    assert len(largest) == 2 and max(largest) <= 4 * 16
+    assert len(searched) == 2 and max(largest for _, largest in searched) <= 4 * 16
+
+
+def test_loosely_similar_texts_travel_once(spark, searched):
+    for count in (100, 200):
+        near_dedup.near_duplicates(spark.createDataFrame(loosely_similar(count), SCHEMA)).count()
+    assert [copies for copies, _ in searched] == [100, 200]
 
 
 def assert_matches_a_walk(found, texts):
