@@ -2,8 +2,9 @@
 
 Rules decide the addresses that they fit. Those decisions then label the tree:
 each host's paths are generalised into templates, with a wildcard for every
-segment that varies, and a template with enough labelled pages, most of them
-blocked, blocks its pages that no rule fits.
+segment that varies, and a template of which most labelled pages are blocked
+blocks its pages that no rule fits. All of that goes by shares, never by numbers
+of pages, so that a site keeps its verdicts while it grows.
 """
 
 from __future__ import annotations
@@ -30,21 +31,22 @@ RULES = (Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("
 
 
 def judge_urls(pages: DataFrame, *, url: str = "url", row_id: str = "page_id", rules: tuple[Rule, ...] = RULES,
-               literal_share: float = 0.02, prior_pages: float = 20.0, alike: float = 2.0,
-               least_labelled: int = 10, reject_purity: float = 0.8) -> DataFrame:
+               literal_share: float = 0.02, prior_share: float = 0.1, alike: float = 0.1,
+               reject_purity: float = 0.8) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, template, purity``.
 
     A path segment stays literal in its host's templates if it has no digit and
-    at least ``literal_share`` of the host's pages have it in that position. A
-    template whose blocked share is within ``alike`` standard errors of the
-    templates of the same shape on that host is merged with them, if it and the
-    others have ``least_labelled`` pages each that a rule fits. ``purity`` is
-    the blocked share among such pages, smoothed with ``prior_pages`` pages of the
-    host's share, itself smoothed with the overall share. Smoothing never raises
-    it: rules that only block say nothing about a host's other pages. A template
-    with fewer than ``least_labelled`` such pages of its own has no purity. Pages
-    without a rule are blocked from ``reject_purity`` on. A null address, or one
-    without ``://``, has an empty host and path and fits no rule.
+    at least ``literal_share`` of the host's pages have it in that position.
+    Pages that a rule fits are labelled. ``purity`` is the blocked share of a
+    template's labelled pages, smoothed with the share of blocked ones in all pages
+    of the host, which weighs as much as ``prior_share`` of the template's pages and
+    is itself smoothed with the share in all pages. So a template without labels
+    follows its host, and rules that block a part of a host don't block the rest. A
+    template whose blocked share is within ``alike`` of that of all templates of the
+    same shape on that host is judged together with them. Pages without a rule are
+    blocked from ``reject_purity`` on. A null address, or one without ``://``, has an
+    empty host and path and fits no rule. Of equally long rules, the one with the
+    longer host counts. Repeated rows are judged alike and all count.
     """
     address = F.coalesce(pages[url], F.lit(""))
     ruled = (pages.select(
@@ -56,11 +58,10 @@ def judge_urls(pages: DataFrame, *, url: str = "url", row_id: str = "page_id", r
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     shape = F.concat_ws("/", F.transform(segments, lambda s: F.lit("*")))
     templated = _templates(ruled, segments, literal_share).withColumn("shape", shape)
-    purity = _purity(templated, prior_pages, alike, least_labelled)
-    overall = F.lit(0.0)
+    purity = _purity(templated, prior_share, alike)
     return (templated.join(purity, ["host", "template", "shape"], "left")
             .select("page_id", "host", "path", "rule",
-                    F.coalesce("ruled", F.when(F.coalesce("purity", overall) >= reject_purity, "block")
+                    F.coalesce("ruled", F.when(F.col("purity") >= reject_purity, "block")
                                .otherwise("allow")).alias("verdict"),
                     "template", "purity"))
 
@@ -92,24 +93,19 @@ def _templates(ruled: DataFrame, segments: Column, literal_share: float) -> Data
             .drop("literals"))
 
 
-def _purity(templated: DataFrame, prior_pages: float, alike: float, least_labelled: int) -> DataFrame:
-    """``purity`` per host and template with enough pages that a rule fits."""
+def _purity(templated: DataFrame, prior_share: float, alike: float) -> DataFrame:
+    """``purity`` of every template of every host."""
     labelled = F.col("ruled").isNotNull().cast("long")
     blocked = F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("long")
     leaves = templated.groupBy("host", "shape", "template").agg(
-        F.sum(labelled).alias("n"), F.sum(blocked).alias("bad"))
-    totals = [F.sum("n"), F.sum("bad")]
-    branches = leaves.groupBy("host", "shape").agg(totals[0].alias("branch_n"), totals[1].alias("branch_bad"))
-    hosts = branches.groupBy("host").agg(F.sum("branch_n").alias("host_n"), F.sum("branch_bad").alias("host_bad"))
-    overall = hosts.agg(F.coalesce(F.sum("host_bad") / F.sum("host_n"), F.lit(0.0)).alias("overall"))
-    branch_rate = F.col("branch_bad") / F.greatest("branch_n", F.lit(1))
-    leaf_rate = F.col("bad") / F.greatest("n", F.lit(1))
-    merged = (F.col("branch_n") - F.col("n") >= least_labelled) & (F.abs(leaf_rate - branch_rate) <= alike * F.sqrt(
-        F.greatest(branch_rate * (1 - branch_rate), F.lit(1e-9)) / F.greatest("n", F.lit(1))))
-    host_rate = (F.col("host_bad") + prior_pages * F.col("overall")) / (F.col("host_n") + prior_pages)
-    smoothed = (F.col("bad") + prior_pages * host_rate) / (F.col("n") + prior_pages)
-    return (leaves.filter(F.col("n") >= F.lit(max(least_labelled, 1))).join(branches, ["host", "shape"]).join(hosts, "host").join(F.broadcast(overall))
-            .withColumn("merged", merged)
-            .withColumn("n", F.when(F.col("merged"), F.col("branch_n")).otherwise(F.col("n")))
-            .withColumn("bad", F.when(F.col("merged"), F.col("branch_bad")).otherwise(F.col("bad")))
-            .select("host", "template", "shape", F.least(smoothed, F.col("bad") / F.col("n")).alias("purity")))
+        F.count("*").alias("pages"), F.sum(labelled).alias("n"), F.sum(blocked).alias("bad"))
+    branches = leaves.groupBy("host", "shape").agg(*[F.sum(c).alias(f"branch_{c}") for c in ("pages", "n", "bad")])
+    hosts = branches.groupBy("host").agg(F.sum("branch_pages").alias("host_pages"), F.sum("branch_bad").alias("host_bad"))
+    overall = hosts.agg((F.sum("host_bad") / F.sum("host_pages")).alias("overall"))
+    merged = F.abs(F.col("bad") / F.col("n") - F.col("branch_bad") / F.col("branch_n")) <= alike
+    pages, n, bad = (F.when(F.col("merged"), F.col(f"branch_{c}")).otherwise(F.col(c)) for c in ("pages", "n", "bad"))
+    host_share = (F.col("host_bad") / F.col("host_pages") + prior_share * F.col("overall")) / (1 + prior_share)
+    return (leaves.join(branches, ["host", "shape"]).join(hosts, "host").join(F.broadcast(overall))
+            .withColumn("merged", (F.col("n") > 0) & F.when(F.col("n") > 0, merged))
+            .select("host", "template", "shape",
+                    ((bad + prior_share * pages * host_share) / (n + prior_share * pages)).alias("purity")))

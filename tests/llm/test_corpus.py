@@ -9,7 +9,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,10 @@ def by_id(df) -> dict:
     return {row["doc_id"]: row for row in df.collect()}
 
 
-def test_exact_copies(documents, empty, texts):
+@pytest.mark.parametrize("block", [exact_dedup.BLOCK, 1])
+def test_exact_copies(documents, empty, texts, monkeypatch, block):
+    monkeypatch.setattr(exact_dedup, "BLOCK", block)
+    documents = documents.withColumn("body", documents["lang"]).withColumn("dropped_id", documents["doc_id"])
     for keep, best in (("largest", max), ("smallest", min)):
         found = by_id(exact_dedup.group_copies(documents, keep=keep))
         for key, text in texts.items():
@@ -312,6 +315,50 @@ def test_only_labelled_templates_block_pages_without_a_rule(spark):
                         ("b.net", "en/news/*", True, "allow"), ("c.net", "*", False, "block"), ("c.net", "*", True, "block")}
 
 
+def expected_verdicts(urls: list[str | None], rules) -> list[tuple]:
+    pages, segments = [], defaultdict(Counter)
+    for url in urls:
+        address = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+        host, path = address.groups() if address else ("", "")
+        fitting = [r for r in rules if f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host)), default=None)
+        pages.append((host.lower(), path, rule))
+        segments[host.lower()].update({(i, s) for i, s in enumerate(p for p in path.split("/") if p)})
+    sizes = Counter(host for host, _, _ in pages)
+    templates, shapes, hosts = (defaultdict(lambda: np.zeros(3)) for _ in range(3))
+    placed = []
+    for host, path, rule in pages:
+        parts = [s if not re.search("[0-9]", s) and segments[host][i, s] >= 0.02 * sizes[host] else "*"
+                 for i, s in enumerate(p for p in path.split("/") if p)]
+        placed.append(((host, len(parts)), (host, *parts)))
+        for group, key in ((templates, placed[-1][1]), (shapes, placed[-1][0]), (hosts, host)):
+            group[key] += (1, rule is not None, rule is not None and rule.verdict == "block")
+    overall = sum(h[2] for h in hosts.values()) / len(pages)
+    verdicts = []
+    for (host, _, rule), (shape, template) in zip(pages, placed):
+        size, labelled, bad = templates[template]
+        if labelled and abs(bad / labelled - shapes[shape][2] / shapes[shape][1]) <= 0.1:
+            size, labelled, bad = shapes[shape]
+        share = (hosts[host][2] / hosts[host][0] + 0.1 * overall) / 1.1
+        purity = (bad + 0.1 * size * share) / (labelled + 0.1 * size)
+        verdicts.append((rule.verdict if rule else "block" if purity >= 0.8 else "allow", round(purity, 9)))
+    return verdicts
+
+
+def test_url_verdicts_match_a_walk_and_stay_while_a_site_grows(spark):
+    pick = random.Random(8)
+    rules = (*url_filter.RULES, url_filter.Rule("block", "c.net", "/shop/1"), url_filter.Rule("allow", "d.org", "/a"),
+             url_filter.Rule("block", "org", "/b/"))
+    urls = [f"x://{pick.choice(['a.b.net', 'c.net', 'D.org', 'e.com', 'example.com'])}/{pick.choice(['en', 'es', 'fr', 'shop', 'b', 'a'])}"
+            f"/{pick.choice(['', 'x/', 'y/'])}{pick.randrange(300)}{pick.choice(['', '?q', '#t'])}" for _ in range(600)] + [None, "odd", "x://"]
+    expected = expected_verdicts(urls, rules)
+    assert {"allow", "block"} == {verdict for verdict, _ in expected}
+    for times in (1, 10):
+        pages = spark.createDataFrame(list(enumerate(urls * times)), "page_id long, url string")
+        found = sorted(url_filter.judge_urls(pages, rules=rules).collect())
+        assert [(r.verdict, round(r.purity, 9)) for r in found] == expected * times
+
+
 def test_quality_statistics_and_verdict(spark, documents, empty, data_root):
     run = "a b c d e f g h "
     rows = spark.createDataFrame([(1, run * 2 + "# x"), (2, "l m\nl m\n\n"), (3, None)], "doc_id long, text string")
