@@ -38,7 +38,8 @@ def group_copies(documents: DataFrame, *, text: str = "text", row_id: str = "doc
     rows = documents.select(documents[row_id].cast("long").alias("doc_id"), compared.alias("body")).withColumn(
         "place", F.xxhash64("body"))
     many = rows.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("blocks > 1")
-    dealt = (rows.join(many, "place", "left")
+    # There are fewer such texts, and hardly more of their blocks, than a BLOCK-th of the rows.
+    dealt = (rows.join(F.broadcast(many), "place", "left")
              .withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc_id"), "blocks"), F.lit(0))))
     block = ["place", "block", "body"]
     parts = (dealt.filter("blocks > 1").groupBy(*block).agg(pick("doc_id").alias("block_id"), F.count("*").alias("n"))
@@ -54,7 +55,7 @@ def group_copies(documents: DataFrame, *, text: str = "text", row_id: str = "doc
     same = [found[name].eqNullSafe(parts[name]) for name in ("place", "block", "block_id")]
     # Without a partner, the block is the whole group.
     keep_id = F.when(parts["group_size"].isNull(), found["block_id"]).otherwise(parts["keep_id"])
-    return found.join(parts, same, "left").select(
+    return found.join(F.broadcast(parts), same, "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", "n").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
