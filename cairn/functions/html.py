@@ -18,6 +18,9 @@ decide which text belongs to which element:
   previous one, and an end tag closes every element opened after its match;
 - an end tag with no open element of that name is ignored, and so is one of an
   inline element while a block inside that element is open;
+- a link or other formatting element that ends while a block inside it is open
+  ended where that block starts;
+- what is inside ``template`` is no part of the page;
 - a comment also ends at ``--!>``, and ``<!-->`` is a whole one.
 
 Selectors are a compound of an optional tag name, ``#id`` and ``.class`` parts,
@@ -104,12 +107,13 @@ def parse_selector(selector: str) -> list[Compound]:
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "captures")
+    __slots__ = ("tag", "attrs", "captures", "before")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.attrs = attrs
         self.captures: list[int] = []
+        self.before: list[int] = []  # pieces of text that each selector had found when a block started
 
 
 class _FirstMatches(HTMLParser):
@@ -135,16 +139,21 @@ class _FirstMatches(HTMLParser):
                 i -= 1
         return i < 0
 
+    def _in_template(self, above: int = 0) -> bool:
+        return any(el.tag == "template" for el in self.stack[:len(self.stack) - above])
+
     def _pop_to(self, index: int) -> None:
         while len(self.stack) > index:
             el = self.stack.pop()
             if el.captures:
                 self.open_captures.remove(el)
 
-    def _take_out(self, index: int) -> None:
+    def _end_before(self, index: int, block: _Element) -> None:
         el = self.stack.pop(index)
         if el.captures:
             self.open_captures.remove(el)
+        for i in el.captures:
+            del self.found[i][block.before[i]:]
 
     def _close_if_open(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -178,8 +187,10 @@ class _FirstMatches(HTMLParser):
                 attr_map[k.lower()] = v if v is not None else ""
         el = _Element(tag, attr_map)
         self.stack.append(el)
+        if tag in BLOCKS and self.open_captures:
+            el.before = [len(parts or ()) for parts in self.found]
         for i, sel in enumerate(self.selectors):
-            if self.found[i] is None and self._matches(sel, tag, attr_map):
+            if self.found[i] is None and self._matches(sel, tag, attr_map) and not self._in_template(above=1):
                 self.found[i] = []
                 el.captures.append(i)
         if el.captures:
@@ -208,8 +219,9 @@ class _FirstMatches(HTMLParser):
             edges = SCOPES if tag in BLOCKS or tag in FORMATTING else BLOCKS
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag in same:
-                if tag in FORMATTING and any(el.tag in BLOCKS for el in self.stack[i + 1:]):
-                    self._take_out(i)
+                block = next((el for el in self.stack[i + 1:] if el.tag in BLOCKS), None)
+                if tag in FORMATTING and block:
+                    self._end_before(i, block)
                 else:
                     self._pop_to(i)
                 return
@@ -227,7 +239,7 @@ class _FirstMatches(HTMLParser):
         super().close()
 
     def handle_data(self, data):
-        if self.raw_tag in HIDDEN_TEXT:
+        if self.raw_tag in HIDDEN_TEXT or not self.open_captures or self._in_template():
             return
         if self.raw_tag in ESCAPABLE_RAW_TEXT:
             data = html.unescape(data)

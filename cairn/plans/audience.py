@@ -158,3 +158,26 @@ def follow_suggestions(users: DataFrame, follows: DataFrame, k: int = 10, side:
             .join(names, "suggested")
             .select("user_id", F.col("suggested").alias("suggested_user_id"), "suggested_username", "followed_by",
                     F.col("suggestion_rank").cast("bigint").alias("suggestion_rank")))
+
+
+def activity_bursts(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame,
+                    minutes: int = 60) -> DataFrame:
+    """The most actions that each user ever made within ``minutes``, and when that span first started.
+
+    Spans start at an action. An action is also placed on the earlier days from
+    which a span can reach it, so each day of a user is counted on its own and an
+    account with very many actions is spread over its days.
+    """
+    acted = _tagged(*[rows.distinct().select(F.col(user).alias("user_id"), F.col(at).alias("at")) for rows, user, at in (
+        (photos, "user_id", "created_date"), (likes, "user_id", "created_at"), (comments, "user_id", "created_at"),
+        (follows, "follower_id", "created_at"))])
+    reach = F.expr(f"INTERVAL '{minutes}' MINUTE")
+    placed = acted.withColumn("day", F.explode(F.sequence(F.to_date(F.col("at") - reach), F.to_date("at"))))
+    spans = placed.withColumn("n", F.expr(f"""count(*) OVER (PARTITION BY user_id, day ORDER BY at
+        RANGE BETWEEN CURRENT ROW AND INTERVAL '{minutes * 60 - 0.000001:.6f}' SECOND FOLLOWING)"""))
+    peaks = (spans.filter(F.to_date("at") == F.col("day")).groupBy("user_id", "n").agg(
+        F.min("at").alias("start"), F.count("*").alias("actions"))
+        .groupBy("user_id").agg(F.sum("actions").alias("actions"), F.max(F.struct("n", "start")).alias("peak")))
+    return (users.select("id", "username").join(peaks, F.col("id") == F.col("user_id"))
+            .select("id", "username", "actions", F.col("peak.n").alias("peak_actions"), F.col("peak.start").alias("peak_start"))
+            .orderBy(F.desc("peak_actions"), "id"))

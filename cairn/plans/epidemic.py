@@ -254,3 +254,47 @@ def dashboard_refresh(deaths: DataFrame, root: str) -> DataFrame:
     """
     counts = publish_tables({name: build(deaths) for name, build in DASHBOARD_EXTRACTS.items()}, root)
     return deaths.sparkSession.createDataFrame(list(counts.items()), "extract_name string, row_count bigint")
+
+
+def region_audit(deaths: DataFrame, excluded: tuple[str, ...] = DASHBOARD_EXCLUDED) -> DataFrame:
+    """Published figures of the world and the continents beside the sums of their countries, day by day.
+
+    Repeated rows of a location and day are copies and count once. Sums skip
+    NULLs; without any value they are NULL, and so is the gap.
+    """
+    days = deaths.select("continent", "location", "date", "new_cases", text_to_int("new_deaths").alias("new_deaths")
+                         ).dropDuplicates(["location", "date"])
+    countries = days.filter(_countries() & ~F.col("location").isin(*excluded))
+    summed = (countries.withColumn("region", F.explode(F.array_distinct(F.array("continent", F.lit("World")))))
+              .groupBy("region", "date").agg(F.sum("new_cases").alias("summed_cases"), F.sum("new_deaths").alias("summed_deaths")))
+    regions = countries.select(F.col("continent").alias("region")).union(
+        deaths.sparkSession.createDataFrame([("World",)], "region string")).distinct()
+    reported = days.filter(_aggregates()).select(
+        F.col("location").alias("region"), "date", F.col("new_cases").alias("reported_cases"),
+        F.col("new_deaths").alias("reported_deaths")).join(regions, "region", "left_semi")
+    return reported.join(summed, ["region", "date"], "left").select(
+        "region", "date", "reported_cases", "summed_cases", (F.col("reported_cases") - F.col("summed_cases")).alias("cases_gap"),
+        "reported_deaths", "summed_deaths", (F.col("reported_deaths") - F.col("summed_deaths")).alias("deaths_gap"))
+
+
+def deaths_by_vaccination_level(deaths: DataFrame, vaccinations: DataFrame, step: int = 10,
+                                excluded: tuple[str, ...] = DASHBOARD_EXCLUDED) -> DataFrame:
+    """Deaths per case and per inhabitant on days with equally many people vaccinated, in steps of ``step`` percent.
+
+    A day takes the most people vaccinated that its country has reported up to
+    then, so days without a report keep the level reached before.
+    """
+    keys = ["location", "date"]
+    days = (deaths.filter(_countries() & (F.col("population") > 0) & ~F.col("location").isin(*excluded))
+            .select(*keys, "population", "new_cases", text_to_int("new_deaths").alias("new_deaths"), F.lit(True).alias("counted"))
+            .dropDuplicates(keys))
+    reports = vaccinations.groupBy(*keys).agg(F.max(text_to_int("people_vaccinated")).alias("vaccinated"))
+    so_far = Window.partitionBy("location").orderBy("date")
+    level = F.floor(F.col("reached") * 100 / F.col("population") / step) * step
+    return (days.join(reports, keys, "full").withColumn("reached", F.coalesce(F.max("vaccinated").over(so_far), F.lit(0)))
+            .filter("counted").groupBy(level.alias("vaccinated_from_pct"))
+            .agg(F.count("*").alias("country_days"), F.count_distinct("location").alias("countries"),
+                 F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"), F.sum("population").alias("people"))
+            .select("vaccinated_from_pct", "country_days", "countries", "new_cases", "new_deaths",
+                    percentage("new_deaths", "new_cases").alias("death_percentage"),
+                    (percentage("new_deaths", "people") * 10_000).alias("daily_deaths_per_million")))

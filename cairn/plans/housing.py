@@ -114,6 +114,25 @@ def sales_by_city(sales: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("sales_count"), F.percentile("sale_price", F.lit(0.5)).alias("median_sale_price")))
 
 
+def assessment_fairness(sales: DataFrame) -> DataFrame:
+    """How assessed values compare with sale prices, and how evenly, per land use.
+
+    ``median_ratio`` is the median of value over price, ``dispersion_pct`` the mean
+    distance from it in percent of it. ``price_bias`` is the mean ratio over the
+    ratio of the sums: above 1, dear properties are assessed low. Only cleaned
+    sales with a finite price and value above 0 count.
+    """
+    known = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("sale_price", "total_value")]
+    ratios = cleaned(sales).filter(known[0] & known[1]).select(
+        "land_use", "sale_price", "total_value", (F.col("total_value") / F.col("sale_price")).alias("ratio"))
+    middle = ratios.groupBy("land_use").agg(
+        F.count("*").alias("sales_count"), F.percentile("ratio", F.lit(0.5)).alias("median_ratio"),
+        (F.avg("ratio") / (F.sum("total_value") / F.sum("sale_price"))).alias("price_bias"))
+    spread = (ratios.join(middle, "land_use").groupBy("land_use")
+              .agg((F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))) / F.first("median_ratio") * 100).alias("dispersion_pct")))
+    return middle.join(spread, "land_use").select("land_use", "sales_count", "median_ratio", "dispersion_pct", "price_bias")
+
+
 def _repeat_sales(sales: DataFrame) -> DataFrame:
     """``earlier, later, pairs, growth``: successive sales of a parcel in different quarters, summed.
 

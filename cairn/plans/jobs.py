@@ -113,6 +113,14 @@ def epi_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return epidemic.monthly_report(_deaths(spark, base_dir), _vaccinations(spark, base_dir))
 
 
+def epi_region_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.region_audit(_deaths(spark, base_dir))
+
+
+def epi_deaths_by_vaccination_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.deaths_by_vaccination_level(_deaths(spark, base_dir), _vaccinations(spark, base_dir))
+
+
 def dash_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return epidemic.global_totals(_deaths(spark, base_dir))
 
@@ -187,6 +195,10 @@ def housing_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return housing.price_index(_sales(spark, base_dir))
 
 
+def housing_assessment_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return housing.assessment_fairness(_sales(spark, base_dir))
+
+
 # ---- Photo-sharing app ----------------------------------------------------------------------
 
 def social_clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,6 +342,10 @@ def social_hashtag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.hashtag_engagement(*_clean(spark, base_dir, "photo_tags", "tags", "photos", "likes", "comments"))
 
 
+def social_activity_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.activity_bursts(*_clean(spark, base_dir, "users", "photos", "likes", "comments", "follows"))
+
+
 def social_posts_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return social.posts_histogram(*_clean(spark, base_dir, "users", "photos"))
 
@@ -356,17 +372,31 @@ def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_history(read_table(spark, base_dir, "page_snapshots"), new_run_dir(spark, "price_history"))
 
 
-def price_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the snapshots stored since the last run into the history of this input, and read it back."""
+def _stream_dirs(spark: SparkSession, base_dir: str, purpose: str) -> tuple[str, str, str]:
+    """What a stream of the stored snapshots reads, where it writes, and its checkpoint.
+
+    There is one of each per input, so that a run goes on where the one before stopped.
+    """
     # A glob names the stored table as the set of files to pick up.
     landing = f"{base_dir.rstrip('/')}/page_snapshots.parquet*"
-    # One history and checkpoint per input, so that each run goes on where the one before stopped.
-    run = f"{output_root(spark)}/price_history_stream/{hashlib.sha256(landing.encode()).hexdigest()[:16]}"
-    history, checkpoint = f"{run}/history", f"{run}/checkpoint"
+    run = f"{output_root(spark)}/{purpose}/{hashlib.sha256(landing.encode()).hexdigest()[:16]}"
+    return landing, f"{run}/rows", f"{run}/checkpoint"
+
+
+def price_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the snapshots stored since the last run into the history of this input, and read it back."""
+    landing, history, checkpoint = _stream_dirs(spark, base_dir, "streamed_price_history")
     price_stream.run_until_caught_up(spark, landing, history, checkpoint)
     return price_stream.read_stream_history(spark, history)
 
 
+def price_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the watchlist up to date with the snapshots stored since the last run, and read it."""
+    landing, lines, checkpoint = _stream_dirs(spark, base_dir, "price_watchlist")
+    price_stream.finish(price_stream.watchlist_stream(spark, landing, lines, checkpoint))
+    return price_stream.read_watchlist(spark, lines)
+
+
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_changes(read_table(spark, base_dir, "page_snapshots"))
 

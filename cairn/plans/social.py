@@ -27,6 +27,7 @@ from cairn.operators.metrics import one_row_total, top_k
 from cairn.operators.relations import counts_per_key, outer_activity
 from cairn.operators.schema import FieldSpec, check_columns, conform, raw_schema, valid_row
 from cairn.operators.schema import violations as rule_violations
+from cairn.sources.batches import load_batch
 from cairn.sources.files import csv_scan
 from cairn.sources.jdbc import jdbc_sink, row_count
 from cairn.sources.tables import publish_tables, read_table, table_path
@@ -121,6 +122,25 @@ def ingest(raw: dict[str, DataFrame], root: str, prefix: str = "") -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_export_batch(raw: DataFrame, table: str, batch: int, root: str, prefix: str = "") -> bool:
+    """Add one delivered batch of a raw export to its clean table; a batch that is in already adds nothing."""
+    return load_batch(clean(raw, table), f"{prefix}{table}", batch, root)
+
+
+def batch_counts(raw: DataFrame, batch_column: str, table: str, batches: int, prefix: str = "") -> DataFrame:
+    """Rows read, loaded and rejected for each of ``batches`` batches, empty ones included.
+
+    Rows read are counted in the export, rows loaded in the clean table.
+    """
+    spark = raw.sparkSession
+    read = raw.groupBy(F.col(batch_column).cast("bigint").alias("batch")).agg(F.count("*").alias("read"))
+    loaded = spark.table(f"{prefix}{table}").groupBy("batch").agg(F.count("*").alias("loaded"))
+    n_read, n_loaded = F.coalesce("read", F.lit(0)), F.coalesce("loaded", F.lit(0))
+    return (spark.range(batches).withColumnRenamed("id", "batch").join(read, "batch", "left").join(loaded, "batch", "left")
+            .select(F.lit(table).alias("table_name"), "batch", n_read.alias("rows_read"), n_loaded.alias("rows_loaded"),
+                    (n_read - n_loaded).alias("rows_rejected")))
+
+
 def normalize_timestamps(tables: dict[str, DataFrame]) -> DataFrame:
     """Every stored timestamp, truncated to whole seconds, with its MM/dd/yyyy HH:mm:ss text."""
     parts = []

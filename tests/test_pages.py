@@ -124,7 +124,9 @@ def test_price_changes_carry_across_months(spark):
     ("<footer>a<!-- x --!>b</footer>", "footer", "ab"),
     ("<footer>a<!-->b</footer>", "footer", "ab"),
     ("<footer>a<!-- never closed </footer> b", "footer", "a"),
-    ("<nav><a>one<div>two</a>three</div></nav>", "nav a", "onetwo"),
+    ("<nav><a>one<div>two</a>three</div></nav>", "nav a", "one"),
+    ("<nav><a>one<div>two</div>three</a>four</nav>", "nav a", "onetwothree"),
+    ("<template><footer>a</footer></template><footer>b<template>c</template>d</footer>", "footer", "bd"),
     ("<footer>a</body></html>b", "footer", "ab"),
 ])
 def test_broken_markup_reads_as_in_a_browser(page, selector, text):
