@@ -6,7 +6,7 @@ invertible permutation spreads them evenly, the top bits of the result (the
 quotient) choose a block, and the block keeps all other bits (the remainder) in
 order, with a count. Nothing is lost, so the filters of all stretches are merged
 block by block into exact counts. Pairs of words come first; longer sequences are
-only counted where all of their pairs are frequent.
+only counted where all shorter ones within them are frequent.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ TOKEN = re.compile(f"[{BREAKS}]|[^ \t{BREAKS}]+")
 STRETCH, MERGED = 1 << 23, 1 << 20
 WORD_BITS = np.uint64(32)
 ENTRY = ["first", "second", "third"]
+# Sequences of these lengths are counted together, after all shorter ones.
+LENGTHS = ((2,), (3,), (4, 5))
 UNKNOWN = "und"
 
 
@@ -60,10 +63,13 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", lang: str = "l
         F.collect_list(F.struct("codes", "numbers")).alias("known"))
     numbered = staged(read.select("stretch", "codes").join(known, "stretch").mapInArrow(
         _with_numbers, "stretch long, numbers binary"), "numbered-words")
-    pairs = staged(_merged(numbered.withColumn("pairs", F.lit(None).cast("array<long>")), bits, least), "word-pairs")
-    held = pairs.filter("stretch is not null").groupBy("stretch").agg(F.collect_list("first").alias("pairs"))
-    longer = _merged(numbered.join(held, "stretch"), bits, least)
-    counted = pairs.union(longer).filter("stretch is null").select(*ENTRY, "f")
+    within, counted = numbered.withColumn("known", F.lit(None).cast("array<long>")), []
+    for lengths in LENGTHS:
+        merged = staged(_merged(within, lengths, bits, least), "word-sequences")
+        known = F.flatten(F.collect_list("known")).alias("known")
+        within = numbered.join(merged.filter("stretch is not null").groupBy("stretch").agg(known), "stretch")
+        counted.append(merged.filter("stretch is null").select(*ENTRY, "f"))
+    counted = reduce(DataFrame.union, counted)
     phrases = checkpointed(_spelled(counted, numbers).union(numbers.select("lang", F.array("word"), "f")))
     return _ranked(phrases, totals, most)
 
@@ -148,19 +154,28 @@ def _with_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array([stretch.as_py()]), pa.array([numbers.tobytes()])], ["stretch", "numbers"])
 
 
-def packed(numbers: np.ndarray, pairs: np.ndarray | None) -> list[np.ndarray]:
-    """All pairs of neighbouring words, or all sequences of three to five in which each pair is one of ``pairs``."""
+def sequences(numbers: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """The ``length`` words from each of ``starts`` on, two to a lane of 64 bits."""
+    words = [numbers[starts + k] if k < length else np.zeros(len(starts), np.uint64) for k in range(5)]
+    return [words[0] << WORD_BITS | words[1], words[2] << WORD_BITS | words[3], words[4]]
+
+
+def packed(numbers: np.ndarray, lengths: tuple[int, ...], known: np.ndarray | None) -> list[np.ndarray]:
+    """All sequences of the given lengths in which each one that is a word shorter than those is ``known``.
+
+    That goes by the first lanes of permuted sequences. Should two of them ever be
+    equal, then one sequence more is counted, and counted right.
+    """
     numbers = np.append(numbers, np.zeros(5, np.uint32)).astype(np.uint64)
-    pair = numbers[:-1] << WORD_BITS | numbers[1:]
-    if pairs is None:
-        first = pair[(numbers[:-1] > 0) & (numbers[1:] > 0)]
-        return [first, np.zeros_like(first), np.zeros_like(first)]
-    linked = np.isin(pair, pairs)
+    linked, shorter = numbers > 0, lengths[0] - 1
+    if known is not None:
+        starts = np.flatnonzero(np.logical_and.reduce([linked[k:len(linked) - 5 + k] for k in range(shorter)]))
+        linked = np.zeros(len(numbers), bool)
+        linked[starts[np.isin(permuted(sequences(numbers, starts, shorter))[0], known)]] = True
     found, going = [], np.flatnonzero(linked)
-    for length in range(3, 6):
-        going = going[linked[going + length - 2]]
-        found.append([pair[going], pair[going + 2] if length > 3 else numbers[going + 2] << WORD_BITS,
-                      numbers[going + 4] if length > 4 else np.zeros(len(going), np.uint64)])
+    for length in lengths:
+        going = going[linked[going + length - shorter]]
+        found.append(sequences(numbers, going, length))
     return [np.concatenate(lane) for lane in zip(*found)]
 
 
@@ -191,18 +206,18 @@ def tallied(lanes: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarra
     return [lane[starts] for lane in lanes], np.add.reduceat(counts[order], starts) if len(starts) else counts, place
 
 
-def _merged(stretches: DataFrame, bits: int, least: int) -> DataFrame:
-    """``stretch, first, second, third, f``: packed sequences with at least ``least`` places.
+def _merged(stretches: DataFrame, lengths: tuple[int, ...], bits: int, least: int) -> DataFrame:
+    """``first, second, third, f``: packed sequences with at least ``least`` places.
 
-    Each comes once with its total and no stretch, and once for each stretch that has it.
+    For each stretch come lists of those that it has, as ``packed`` wants to know them.
     """
     rest = np.uint64(2**(64 - bits) - 1)
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for stretch, numbers, pairs in zip(*batch.columns):
-                lanes = permuted(packed(np.frombuffer(numbers.as_buffer(), np.uint32),
-                                        pairs.values.to_numpy().view(np.uint64) if pairs.is_valid else None))
+            for stretch, numbers, known in zip(*batch.columns):
+                lanes = permuted(packed(np.frombuffer(numbers.as_buffer(), np.uint32), lengths,
+                                        known.values.to_numpy().view(np.uint64) if known.is_valid else None))
                 lanes, counts, _ = tallied(lanes, np.ones(len(lanes[0]), np.int64))
                 quotients, starts = np.unique(lanes[0] & ~rest, return_index=True)
                 offsets = pa.array(np.append(starts, len(counts)).astype(np.int32))
@@ -218,15 +233,17 @@ def _merged(stretches: DataFrame, bits: int, least: int) -> DataFrame:
         lanes = [remainder.view(np.uint64) | quotient, *[lane.view(np.uint64) for lane in others]]
         distinct, sums, place = tallied(lanes, counts)
         often = sums >= least
-        own = np.flatnonzero(often[place])
-        stretch = np.repeat(blocks["stretch"].to_numpy(), pc.list_value_length(blocks["f"]).to_numpy())[own]
-        rows = [np.concatenate([a[often], b[own]]).view(np.int64) for a, b in zip(restored(distinct), restored(lanes))]
-        stretches = pa.concat_arrays([pa.nulls(often.sum(), pa.int64()), pa.array(stretch, pa.int64())])
-        return pa.table([stretches, *rows, np.concatenate([sums[often], counts[own]])], ["stretch", *ENTRY, "f"])
+        total = pa.table([lane[often].view(np.int64) for lane in restored(distinct)] + [sums[often]], [*ENTRY, "f"])
+        own = often[place]
+        ends = np.append(0, np.cumsum(pc.list_value_length(blocks["f"]).to_numpy()))
+        offsets = pa.array(np.append(0, np.cumsum(own))[ends].astype(np.int32))
+        listed = pa.table({"stretch": blocks["stretch"],
+                           "known": pa.ListArray.from_arrays(offsets, pa.array(lanes[0][own].view(np.int64)))})
+        return pa.concat_tables([listed, total], promote_options="default")
 
     entries = ", ".join(f"{name} array<long>" for name in [*ENTRY, "f"])
-    return (stretches.select("stretch", "numbers", "pairs").mapInArrow(filters, f"quotient long, stretch long, {entries}")
-            .groupBy("quotient").applyInArrow(merge, "stretch long, first long, second long, third long, f long"))
+    return (stretches.select("stretch", "numbers", "known").mapInArrow(filters, f"quotient long, stretch long, {entries}")
+            .groupBy("quotient").applyInArrow(merge, "stretch long, known array<long>, first long, second long, third long, f long"))
 
 
 def _spelled(counted: DataFrame, numbers: DataFrame) -> DataFrame:
