@@ -2,9 +2,9 @@
 
 Words that are frequent enough get numbers, and word sequences are packed from
 them. Each stretch of text counts its packed sequences in a quotient filter: an
-invertible permutation spreads them evenly, the top bits of the result (the
-quotient) choose a block, and the block keeps all other bits (the remainder) in
-order, with a count. Nothing is lost, so the filters of all stretches are merged
+invertible permutation spreads them evenly over the values of their top bits (the
+quotient), which choose a block, and the block keeps all other bits (the remainder)
+in order, with a count. Nothing is lost, so the filters of all stretches are merged
 block by block into exact counts. Pairs of words come first; longer sequences are
 only counted where all shorter ones within them are frequent.
 """
@@ -53,7 +53,7 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", lang: str = "l
     """
     rows = documents.select(F.coalesce(documents[lang], F.lit(UNKNOWN)).alias("lang"), documents[text].alias("text"))
     read = staged(rows.mapInArrow(_stretches, "lang string, codes binary, words array<string>, counts array<long>")
-                  .withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+                  .withColumn("stretch", F.monotonically_increasing_id()), "stretches", "stretch")
     totals = checkpointed(read.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c))
                                                    .alias("n")).filter("n > 0"))
     bits = max(0, int(totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // MERGED).bit_length()
@@ -62,7 +62,7 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", lang: str = "l
     known = words.filter("stretch is not null").groupBy("stretch").agg(
         F.collect_list(F.struct("codes", "numbers")).alias("known"))
     numbered = staged(read.select("stretch", "codes").join(known, "stretch").mapInArrow(
-        _with_numbers, "stretch long, numbers binary"), "numbered-words")
+        _with_numbers, "stretch long, numbers binary"), "numbered-words", "stretch")
     within, counted = numbered.withColumn("known", F.lit(None).cast("array<long>")), []
     for lengths in LENGTHS:
         merged = staged(_merged(within, lengths, bits, least), "word-sequences")
@@ -163,15 +163,15 @@ def sequences(numbers: np.ndarray, starts: np.ndarray, length: int) -> list[np.n
 def packed(numbers: np.ndarray, lengths: tuple[int, ...], known: np.ndarray | None) -> list[np.ndarray]:
     """All sequences of the given lengths in which each one that is a word shorter than those is ``known``.
 
-    That goes by the first lanes of permuted sequences. Should two of them ever be
-    equal, then one sequence more is counted, and counted right.
+    That goes by hashes. Should two of them ever be equal, then one sequence more
+    is counted, and counted right.
     """
     numbers = np.append(numbers, np.zeros(5, np.uint32)).astype(np.uint64)
     linked, shorter = numbers > 0, lengths[0] - 1
     if known is not None:
         starts = np.flatnonzero(np.logical_and.reduce([linked[k:len(linked) - 5 + k] for k in range(shorter)]))
         linked = np.zeros(len(numbers), bool)
-        linked[starts[np.isin(permuted(sequences(numbers, starts, shorter))[0], known)]] = True
+        linked[starts[np.isin(hashed(sequences(numbers, starts, shorter)), known)]] = True
     found, going = [], np.flatnonzero(linked)
     for length in lengths:
         going = going[linked[going + length - shorter]]
@@ -179,19 +179,36 @@ def packed(numbers: np.ndarray, lengths: tuple[int, ...], known: np.ndarray | No
     return [np.concatenate(lane) for lane in zip(*found)]
 
 
-def permuted(lanes: list[np.ndarray]) -> list[np.ndarray]:
-    """The packed words with their first 64 bits scrambled by all others."""
+def hashed(lanes: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each packed sequence."""
     first, second, third = lanes
-    return [mixed(first + mixed(second + mixed(third))), second, third]
+    return mixed(first + mixed(second + mixed(third)))
 
 
-def restored(lanes: list[np.ndarray]) -> list[np.ndarray]:
-    """The inverse of ``permuted``."""
-    x, second, third = lanes
-    for shift, factor in ((31, 0x94D049BB133111EB), (27, 0xBF58476D1CE4E5B9), (30, 1)):
-        x = x ^ (x >> np.uint64(shift)) ^ (x >> np.uint64(2 * shift))
-        x = x * np.uint64(pow(factor, -1, 2**64))
-    return [x - mixed(second + mixed(third)), second, third]
+def permuted(lanes: list[np.ndarray], bits: int = 32) -> list[np.ndarray]:
+    """The packed words with their top ``bits`` bits scrambled by all others.
+
+    The others stay as they are: in order, neighbours share words and compress well.
+    """
+    first, *others = lanes
+    rest = np.uint64(2**(64 - bits) - 1)
+    return [first ^ hashed([first & rest, *others]) & ~rest, *others]
+
+
+def restored(lanes: list[np.ndarray], bits: int = 32) -> list[np.ndarray]:
+    """The inverse of ``permuted``, which is its own."""
+    return permuted(lanes, bits)
+
+
+def by_byte(entries: np.ndarray) -> bytes:
+    """Rows of 64-bit values with the first bytes of all rows first, then all second ones, and so on."""
+    return entries.view(np.uint8).T.tobytes()
+
+
+def from_bytes(blocks: list[bytes], width: int) -> np.ndarray:
+    """The rows of several results of ``by_byte``, with ``width`` values each, one after the other."""
+    columns = [np.frombuffer(block, np.uint8).reshape(8 * width, -1) for block in blocks]
+    return np.ascontiguousarray(np.concatenate(columns, axis=1).T).view(np.uint64)
 
 
 def tallied(lanes: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -217,32 +234,31 @@ def _merged(stretches: DataFrame, lengths: tuple[int, ...], bits: int, least: in
         for batch in batches:
             for stretch, numbers, known in zip(*batch.columns):
                 lanes = permuted(packed(np.frombuffer(numbers.as_buffer(), np.uint32), lengths,
-                                        known.values.to_numpy().view(np.uint64) if known.is_valid else None))
+                                        known.values.to_numpy().view(np.uint64) if known.is_valid else None), bits)
                 lanes, counts, _ = tallied(lanes, np.ones(len(lanes[0]), np.int64))
                 quotients, starts = np.unique(lanes[0] & ~rest, return_index=True)
-                offsets = pa.array(np.append(starts, len(counts)).astype(np.int32))
-                columns = [lanes[0] & rest, *lanes[1:], counts]
+                entries = np.stack([lanes[0] & rest, *lanes[1:], counts.view(np.uint64)], axis=1)
+                blocks = [by_byte(entries[a:b]) for a, b in zip(starts, np.append(starts[1:], len(entries)))]
                 yield pa.record_batch([quotients.view(np.int64), np.full(len(quotients), stretch.as_py()),
-                                       *[pa.ListArray.from_arrays(offsets, pa.array(c.view(np.int64))) for c in columns]],
-                                      ["quotient", "stretch", *ENTRY, "f"])
+                                       pa.array(blocks, pa.binary())], ["quotient", "stretch", "entries"])
 
     def merge(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.combine_chunks()
-        remainder, *others, counts = [blocks[name].combine_chunks().flatten().to_numpy() for name in [*ENTRY, "f"]]
-        quotient = blocks["quotient"].to_numpy()[:1].view(np.uint64)
-        lanes = [remainder.view(np.uint64) | quotient, *[lane.view(np.uint64) for lane in others]]
+        entries = blocks["entries"].to_pylist()
+        remainder, *others, counts = from_bytes(entries, len(ENTRY) + 1).T
+        lanes, counts = [remainder | blocks["quotient"].to_numpy()[:1].view(np.uint64), *others], counts.astype(np.int64)
         distinct, sums, place = tallied(lanes, counts)
         often = sums >= least
-        total = pa.table([lane[often].view(np.int64) for lane in restored(distinct)] + [sums[often]], [*ENTRY, "f"])
+        distinct = restored([lane[often] for lane in distinct], bits)
+        total = pa.table([lane.view(np.int64) for lane in distinct] + [sums[often]], [*ENTRY, "f"])
         own = often[place]
-        ends = np.append(0, np.cumsum(pc.list_value_length(blocks["f"]).to_numpy()))
+        ends = np.append(0, np.cumsum([len(block) // (8 * len(ENTRY) + 8) for block in entries]))
         offsets = pa.array(np.append(0, np.cumsum(own))[ends].astype(np.int32))
+        known = hashed(distinct)[(np.cumsum(often) - 1)[place[own]]]
         listed = pa.table({"stretch": blocks["stretch"],
-                           "known": pa.ListArray.from_arrays(offsets, pa.array(lanes[0][own].view(np.int64)))})
+                           "known": pa.ListArray.from_arrays(offsets, pa.array(known.view(np.int64)))})
         return pa.concat_tables([listed, total], promote_options="default")
 
-    entries = ", ".join(f"{name} array<long>" for name in [*ENTRY, "f"])
-    return (stretches.select("stretch", "numbers", "known").mapInArrow(filters, f"quotient long, stretch long, {entries}")
+    return (stretches.select("stretch", "numbers", "known").mapInArrow(filters, "quotient long, stretch long, entries binary")
             .groupBy("quotient").applyInArrow(merge, "stretch long, known array<long>, first long, second long, third long, f long"))
 
 

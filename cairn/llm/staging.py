@@ -21,11 +21,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, key: str | None = None) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
-    For wide results of which later steps read only some columns.
+    For wide results of which later steps read only some columns. With ``key``
+    the files are bucketed by that column: joins on it leave these rows where
+    they are and shuffle only the other side.
     """
-    path = f"{shared_dir(df.sparkSession)}/cairn-corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex
+    path = f"{shared_dir(spark)}/cairn-corpus/{name}-{tag}"
+    if key is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    table = f"cairn_staged_{tag}"
+    # With fewer buckets than shuffle partitions, Spark would shuffle both sides.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").option("path", path).option("compression", "zstd").bucketBy(buckets, key).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry; the files stay
+    return rows

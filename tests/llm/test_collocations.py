@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from cairn.llm import collocations
+from cairn.llm.staging import staged
 
 SCHEMA = "doc_id long, text string, lang string, n long, words string"
 
@@ -72,5 +73,28 @@ def test_permutation_is_invertible():
     assert all((a == b).all() for a, b in zip(lanes, back))
 
 
+def test_filter_entries_come_back_and_compress():
+    pick = np.random.default_rng(2)
+    numbers = pick.integers(1, 5000, 40_000).astype(np.uint32)
+    lanes = collocations.permuted(collocations.packed(numbers, (2,), None), 4)
+    # Sixteen even blocks, although no number reaches the top bits.
+    assert np.bincount((lanes[0] >> np.uint64(60)).astype(int), minlength=16).min() > 2200
+    lanes, counts, _ = collocations.tallied(lanes, np.ones(len(lanes[0]), np.int64))
+    entries = np.stack([*lanes, counts.view(np.uint64)], axis=1)
+    blocks = [collocations.by_byte(part) for part in (entries[:7], entries[7:7], entries[7:])]
+    assert (collocations.from_bytes(blocks, 4) == entries).all()
+    assert len(pa.compress(blocks[2], "lz4", asbytes=True)) < 5 * len(entries)
+
+
+def test_rows_staged_by_a_key_stay_in_place_in_joins(spark, capsys):
+    rows = staged(spark.range(50).withColumnRenamed("id", "stretch"), "bucketed-test", "stretch")
+    joined = rows.join(spark.range(40).selectExpr("id % 20 AS stretch").groupBy("stretch").count().hint("merge"), "stretch")
+    capsys.readouterr()
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, joined.collect())) == [(k, 2) for k in range(20)]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("cairn_staged")]
+
+
 def test_empty_table(spark):
     assert collocations.frequent_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
