@@ -27,6 +27,8 @@ from cairn.llm.staging import checkpointed
 LENGTH = 100
 # Stretches whose suffixes are ordered together; signatures with more have their strings spread.
 TOGETHER = 4_000
+# Bytes of text searched for stretches at a time: each takes some 200 bytes of memory meanwhile.
+SEARCHED = 1 << 18
 # Lists of places are broadcast up to so many of them, about 100 MB; beyond, texts are shuffled to them.
 MOST_BROADCAST = 4_000_000
 
@@ -83,6 +85,21 @@ def find_stretches(data: np.ndarray, at: np.ndarray, length: int) -> Stretches:
                      np.isin(signature[first], again))
 
 
+def _scan(length: int):
+    """From texts to the places and hashes of their stretches."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SEARCHED):
+            data, at = utf8(part.column("text"))
+            found = find_stretches(data, at, length)
+            yield pa.record_batch([found.signature.view(np.int64), found.whole.view(np.int64),
+                                   part.column("doc_id").take(pa.array(found.row)),
+                                   (found.first - at[found.row]).astype(np.int32),
+                                   (found.stop - at[found.row] + length - 1).astype(np.int32), found.near],
+                                  ["signature", "whole", "doc_id", "start", "stop", "near"])
+
+    return scan
+
+
 def suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of all texts in order, as text number and start.
 
@@ -255,20 +272,9 @@ def remove_repeated_passages(documents: DataFrame, *, text: str = "text", row_id
     """
     rows = documents.select(documents[row_id].cast("long").alias("doc_id"), documents[text].alias("text"))
 
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            data, at = utf8(part.column("text"))
-            found = find_stretches(data, at, length)
-            yield pa.record_batch([found.signature.view(np.int64), found.whole.view(np.int64),
-                                   part.column("doc_id").take(pa.array(found.row)),
-                                   (found.first - at[found.row]).astype(np.int32),
-                                   (found.stop - at[found.row] + length - 1).astype(np.int32), found.near],
-                                  ["signature", "whole", "doc_id", "start", "stop", "near"])
-
     # Found twice, as they take less time to find than disk to keep; the first time, only signatures are shuffled.
     stretches = rows.filter("doc_id is not null").mapInArrow(
-        scan, "signature long, whole long, doc_id long, start int, stop int, near boolean")
+        _scan(length), "signature long, whole long, doc_id long, start int, stop int, near boolean")
     again = checkpointed(stretches.groupBy("signature").agg(F.count("*").alias("n"), F.max("near").alias("near"))
                          .filter("n > 1 or near").select("signature", (F.col("n") > TOGETHER).alias("crowded")))
     shared = checkpointed(stretches.join(again.select("signature"), "signature", "left_semi"))

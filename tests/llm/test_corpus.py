@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -155,6 +156,19 @@ def assert_matches_a_walk(found, texts):
         assert tuple(found[key]) == (key, kept, len(content), int(gone.sum()), spans)
 
 
+def test_search_for_passages_needs_little_memory():
+    pick = np.random.default_rng(6)
+    # Random letters, made up for the test.
+    texts = [bytes(pick.integers(97, 123, 4000, np.uint8)).decode() for _ in range(500)]
+    batch = pa.record_batch([pa.array(range(500)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in passages._scan(100)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 500
+    assert peak < 60e6
+
+
 def test_repeated_passages_match_a_walk_over_all_strings(documents, empty, texts):
     assert_matches_a_walk(by_id(passages.remove_repeated_passages(documents)), texts)
     assert passages.remove_repeated_passages(empty).count() == 0
