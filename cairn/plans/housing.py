@@ -183,10 +183,11 @@ def price_index(sales: DataFrame) -> DataFrame:
     """Repeat-sales price index per quarter: the earliest has 100, one without a link to it NULL.
 
     Uses cleaned sales with a price above 0. The fit sees one row per pair of
-    quarters, whatever the number of sales, so one task can solve it.
+    quarters, whatever the number of sales, so it is solved here, when called.
     """
-    return _repeat_sales(sales).groupBy().applyInPandas(
-        _index_of_quarters, "quarter_start date, pair_count bigint, price_index double")
+    links = pd.DataFrame(_repeat_sales(sales).collect(), columns=["earlier", "later", "pairs", "growth"])
+    index = _index_of_quarters(links).itertuples(index=False, name=None) if len(links) else []
+    return sales.sparkSession.createDataFrame(list(index), "quarter_start date, pair_count bigint, price_index double")
 
 
 def clean(sales: DataFrame, root: str, name: str = "property_sales_clean") -> DataFrame:
